@@ -84,17 +84,18 @@ GROUP BY location, parameter, h HAVING count(value) > 0
 
 # Hourly means per (city, parameter, hour) over kept, timed rows.
 CITY_HOURLY_SQL = f"""
-SELECT city, parameter, to_timestamp(CAST(floor(t / 3600) * 3600 AS BIGINT)) AS hour,
-       avg(value) AS mean, count(value) AS n
-FROM (SELECT *, {EPOCH_SQL} AS t FROM readings WHERE {KEPT_POLLUTANTS_SQL}) x
-WHERE t IS NOT NULL
-GROUP BY city, parameter, floor(t / 3600)
+SELECT city, parameter, to_timestamp(h * 3600) AS hour, avg(value) AS mean, count(value) AS n
+FROM (SELECT city, parameter, value, CAST(floor(t / 3600) AS BIGINT) AS h
+      FROM (SELECT *, {EPOCH_SQL} AS t FROM readings WHERE {KEPT_POLLUTANTS_SQL}) x
+      WHERE t IS NOT NULL) y
+GROUP BY city, parameter, h
 """
 
 CITY_DAILY_SQL = f"""
-SELECT city, parameter, CAST(to_timestamp(t) AT TIME ZONE 'UTC' AS DATE) AS day,
-       avg(value) AS mean, min(value) AS min, max(value) AS max, count(value) AS n
-FROM (SELECT *, {EPOCH_SQL} AS t FROM readings WHERE {KEPT_POLLUTANTS_SQL}) x
-WHERE t IS NOT NULL
-GROUP BY city, parameter, CAST(to_timestamp(t) AT TIME ZONE 'UTC' AS DATE)
+SELECT city, parameter, day, avg(value) AS mean, min(value) AS min, max(value) AS max,
+       count(value) AS n
+FROM (SELECT city, parameter, value, CAST(to_timestamp(t) AT TIME ZONE 'UTC' AS DATE) AS day
+      FROM (SELECT *, {EPOCH_SQL} AS t FROM readings WHERE {KEPT_POLLUTANTS_SQL}) x
+      WHERE t IS NOT NULL) y
+GROUP BY city, parameter, day
 """
