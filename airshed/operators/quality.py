@@ -9,6 +9,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from airshed.functions.timeparse import epoch_seconds
 from airshed.operators.transform import POLLUTANTS, filter_pollutants, with_epoch_seconds
@@ -105,7 +106,7 @@ def unit_mismatch_report(readings: DataFrame) -> DataFrame:
     return g.filter(F.size("units") >= 2)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def city_key(city: pd.Series) -> pd.Series:
     """NFC-normalised, trimmed, case-folded city name."""
     return city.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
