@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.aqi import PM10_BANDS, PM25_BANDS, band_interpolate, particulate_band
 from airshed.operators import transform as tf
+from airshed.operators.series import band_changes
 from airshed.plans.sqltext import (AQI_SQL, EPOCH_SQL, KEPT_POLLUTANTS_SQL, ROLLING_SQL,
                                    particulate_band_sql, pm10_sql, pm25_sql)
 from airshed.sources import tables
@@ -256,17 +257,11 @@ FROM m JOIN p ON m.city IS NOT DISTINCT FROM p.city AND m.parameter = p.paramete
 
 def band_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds at which a GB/NL/FR city's particulate band differs from the previous second's."""
-    from pyspark.sql import Window
     pm = (aqi_transform(spark, data_dir)
           .filter(F.col("parameter").isin("pm25", "pm10") & F.col("date_unix").isNotNull())
           .select("city", "parameter", "date_unix",
                   particulate_band(F.col("parameter"), F.col("rolling_avg")).alias("band")))
-    # Rows of one second share a mean and thus a band: one row per second.
-    per_second = pm.groupBy("city", "parameter", "date_unix").agg(F.max("band").alias("band"))
-    w = Window.partitionBy("city", "parameter").orderBy("date_unix")
-    return (per_second.withColumn("previous_band", F.lag("band").over(w))
-            .filter(F.col("previous_band").isNotNull() & (F.col("band") != F.col("previous_band")))
-            .select("city", "parameter", "date_unix", "previous_band", "band"))
+    return band_changes(pm)
 
 
 BAND_CHANGE_ALERTS_SQL = f"""
