@@ -19,6 +19,7 @@ from airshed.sinks import tables as sinks
 from airshed.sources import tables
 from airshed.sources.countries import clean_country_codes
 from airshed.sources.ndjson import MEASUREMENT_FIELDS, parse_lines
+from airshed.streaming.ingest import process_files
 from airshed.plans.sqlparse import PARSED_LINES_SQL
 from airshed.plans.sqltext import AQI_SQL, EPOCH_SQL, KEPT_POLLUTANTS_SQL, pm10_sql, pm25_sql
 
@@ -71,12 +72,6 @@ def land_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ per-file runs
 
-def transform_per_file(parsed: DataFrame) -> DataFrame:
-    """The air quality transform with every file as its own set of series."""
-    kept = parsed.select(*PARSED_COLUMNS)
-    return tf.aqi_transform(kept, keys=("file_name", "city", "parameter"))
-
-
 def transform_all_files(parsed: DataFrame) -> DataFrame:
     """The air quality transform over all files together (means span files)."""
     return tf.aqi_transform(parsed.select(*PARSED_COLUMNS))
@@ -88,7 +83,7 @@ def run_files(lines: DataFrame, table: str, path: str) -> None:
     Rows of a file already in the table are replaced, so running a file again
     adds nothing.  ``lines`` may hold one file (an upload trigger) or many.
     """
-    sinks.write_by_file(transform_per_file(parse_lines(lines)), table, path)
+    process_files(lines, table, path)
 
 
 def aqi_on_upload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +112,18 @@ def upsert_combined_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def aqi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild per-country tables and the combined table from all files read together.
 
-    The transform runs once; its rows are staged partitioned by country and
-    every table is written from the staged copy.  Returns the three country
-    tables read back.
+    The uploads are landed once as a raw table, the transform runs once
+    over it, and its rows are staged partitioned by country; every table is
+    written from the staged copy.  Returns the three country tables read back.
     """
     folder = work_folder(spark, "backfill")
     db = new_database(spark, folder)
-    result = transform_all_files(parsed_uploads(spark, data_dir))
+    # Parse the raw text once into the landed raw table; the transform then
+    # reads that columnar table, with its filters pushed into the scan.
+    raw = f"{db}.raw_measurements"
+    (parsed_uploads(spark, data_dir).write.format("parquet")
+     .option("path", f"{folder}/raw_measurements").saveAsTable(raw))
+    result = transform_all_files(spark.table(raw))
     staging = f"{folder}/staging"
     names = sinks.write_country_tables(result, folder, database=db, staging=staging)
     staged = spark.read.parquet(staging).select(*result.columns)

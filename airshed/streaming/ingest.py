@@ -11,6 +11,7 @@ the checkpoint makes a restart resume where the last run stopped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +33,20 @@ def arriving_lines(spark: SparkSession, source: str,
 
 
 def process_files(lines: DataFrame, table: str, table_path: str) -> None:
-    """Transform each file of ``(file_name, line_no, line)`` alone; replace its rows."""
-    parsed = parse_lines(lines).select("file_name", "line_no", *MEASUREMENT_FIELDS)
-    result = aqi_transform(parsed, keys=("file_name", "city", "parameter"))
-    write_by_file(result, table, table_path)
+    """Transform each file of ``(file_name, line_no, line)`` alone; replace its rows.
+
+    The parsed lines feed both sides of the rolling mean (the per-second
+    aggregate and the rows it is joined back to), so they are persisted
+    for the write and released after it; a lost block is recomputed from
+    the files.
+    """
+    parsed = (parse_lines(lines).select("file_name", "line_no", *MEASUREMENT_FIELDS)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        result = aqi_transform(parsed, keys=("file_name", "city", "parameter"))
+        write_by_file(result, table, table_path)
+    finally:
+        parsed.unpersist()
 
 
 def ingest_on_arrival(spark: SparkSession, source: str, root: str, table: str,
