@@ -65,3 +65,22 @@ def test_flat_csv_round_trip(spark, tmp_path):
     rows = sorted(back.collect())
     assert rows[0].location == 'a, "b"\nc' and rows[0].date_utc == "u" and rows[0].date_local is None
     assert rows[1].location is None and rows[1].attribution is None
+
+
+def test_country_csv_as_delivered(spark, tmp_path):
+    from airshed.sources.countries import read_country_csv
+    p = tmp_path / "countries.csv"
+    p.write_text("country_code, country_name\nGB, Great Britain\nFR, France\nNL, Netherlands")
+    rows = sorted(tuple(r) for r in read_country_csv(spark, str(p)).collect())
+    assert rows == [("FR", "France"), ("GB", "Great Britain"), ("NL", "Netherlands")]
+
+
+def test_flat_export_matches_transform(spark):
+    from conftest import sf_dir
+    from airshed.plans import airquality, jobs
+    d = sf_dir("sf0.001")
+    back = jobs.export_flat_csv(spark, d)
+    want = sinks.flatten_for_csv(airquality.aqi_transform(spark, d))
+    assert back.columns == want.columns
+    assert back.exceptAll(want.select(*back.columns)).count() == 0
+    assert want.exceptAll(back).count() == 0
