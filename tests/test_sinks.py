@@ -56,7 +56,7 @@ def test_flat_csv_round_trip(spark, tmp_path):
     # Made-up text with commas, quotes and a line break.
     df = spark.createDataFrame(
         [(1, 'a, "b"\nc', {"utc": "u", "local": None}, [{"name": "n", "url": None}]),
-         (2, None, None, None)],
+         (2, None, None, None), (3, "", {"utc": "", "local": " x "}, [])],
         "id long, location string, date struct<utc:string,local:string>, "
         "attribution array<struct<name:string,url:string>>")
     sinks.export_flat_csv(df, str(tmp_path / "csv"))
@@ -65,6 +65,8 @@ def test_flat_csv_round_trip(spark, tmp_path):
     rows = sorted(back.collect())
     assert rows[0].location == 'a, "b"\nc' and rows[0].date_utc == "u" and rows[0].date_local is None
     assert rows[1].location is None and rows[1].attribution is None
+    assert rows[2].location == "" and rows[2].date_utc == "" and rows[2].date_local == " x "
+    assert rows[2].attribution == "[]"
 
 
 def test_country_csv_as_delivered(spark, tmp_path):
