@@ -166,3 +166,15 @@ def spatial_grid_means(readings: DataFrame, cell: float = 0.5) -> DataFrame:
                       utc_day(F.col("date_unix")).alias("day"))
             .agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"),
                  F.countDistinct("location").alias("locations")))
+
+
+def daily_max_hourly(readings: DataFrame, pollutant: str) -> DataFrame:
+    """Per city and UTC day: the highest hourly mean of ``pollutant``, the first
+    hour that reaches it, and the number of hours with a mean."""
+    h = (hourly_means(readings).filter((F.col("parameter") == pollutant) & F.col("mean").isNotNull())
+         .withColumn("day", utc_day(F.col("h") * SECONDS_PER_HOUR)))
+    top = F.max(F.struct(F.col("mean"), (-F.col("h")).alias("_neg_h"))).alias("_m")
+    return (h.groupBy("city", "day").agg(top, F.count(F.lit(1)).alias("hours"))
+            .select("city", "day", F.col("_m.mean").alias("max_mean"),
+                    F.timestamp_seconds(-F.col("_m._neg_h") * SECONDS_PER_HOUR).alias("max_hour"),
+                    "hours"))

@@ -272,3 +272,28 @@ l AS (SELECT *, lag(band) OVER (PARTITION BY city, parameter ORDER BY date_unix)
 SELECT city, parameter, date_unix, previous_band, band FROM l
 WHERE previous_band IS NOT NULL AND band <> previous_band
 """
+
+
+def city_hourly_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per GB/NL/FR city, particulate pollutant and UTC hour: the 24-hour mean and
+    index at the hour's last reading, the history behind ``latest_aqi_per_city``."""
+    pm = (aqi_transform(spark, data_dir)
+          .filter(F.col("parameter").isin("pm25", "pm10") & F.col("date_unix").isNotNull())
+          .withColumn("hour", F.timestamp_seconds(F.floor(F.col("date_unix") / 3600) * 3600)))
+    best = F.max_by(F.struct("rolling_avg", F.coalesce("pm25_aqi", "pm10_aqi").alias("aqi")),
+                    F.col("date_unix"))
+    return (pm.groupBy("city", "parameter", "hour")
+            .agg(F.max("date_unix").alias("last_t"), best.alias("_b"))
+            .select("city", "parameter", "hour", "last_t", F.col("_b.rolling_avg").alias("rolling_avg"),
+                    F.col("_b.aqi").alias("aqi")))
+
+
+CITY_HOURLY_AQI_SQL = f"""
+WITH p AS (SELECT city, parameter, date_unix, to_timestamp(CAST(floor(date_unix / 3600) * 3600 AS BIGINT)) AS hour,
+                  rolling_avg, coalesce(pm25_aqi, pm10_aqi) AS aqi
+           FROM ({AQI_SQL}) a WHERE parameter IN ('pm25', 'pm10') AND date_unix IS NOT NULL),
+m AS (SELECT city, parameter, hour, max(date_unix) AS last_t FROM p GROUP BY city, parameter, hour)
+SELECT DISTINCT m.city, m.parameter, m.hour, m.last_t, p.rolling_avg, p.aqi
+FROM m JOIN p ON m.city IS NOT DISTINCT FROM p.city AND m.parameter = p.parameter
+             AND m.hour = p.hour AND m.last_t = p.date_unix
+"""

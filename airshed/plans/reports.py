@@ -330,3 +330,16 @@ WITH p AS (SELECT city, hour, max(CASE WHEN parameter = 'pm25' THEN mean END) AS
 SELECT city, count(*) AS hours, corr(x, y) AS corr FROM p WHERE x IS NOT NULL AND y IS NOT NULL
 GROUP BY city HAVING count(*) >= 24 AND var_pop(x) > 0 AND var_pop(y) > 0
 """
+
+
+def daily_max_hourly_no2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest hourly NO2 mean per city and UTC day, and the first hour reaching it."""
+    return agg.daily_max_hourly(tables.readings(spark, data_dir), "no2")
+
+
+DAILY_MAX_HOURLY_NO2_SQL = f"""
+WITH h AS (SELECT city, hour, mean, CAST(hour AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM ({CITY_HOURLY_SQL}) x WHERE parameter = 'no2' AND mean IS NOT NULL)
+SELECT city, day, max(mean) AS max_mean, arg_min(hour, (-mean, hour)) AS max_hour, count(*) AS hours
+FROM h GROUP BY city, day
+"""
