@@ -7,6 +7,8 @@ estimators, which train with distributed passes over the data.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
@@ -19,7 +21,8 @@ from airshed.operators.aggregates import hourly_means
 from airshed.operators.series import station_hourly_means
 from airshed.session import checkpoint_root
 
-FORECAST_SPLIT = "2025-04-01 00:00:00"
+# First hour forecast (UTC); earlier hours train the model.
+FORECAST_SPLIT = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
 def station_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
@@ -76,7 +79,7 @@ def _delta_model():
     ])
 
 
-def pm25_next_hour_forecast(readings: DataFrame, split: str = FORECAST_SPLIT,
+def pm25_next_hour_forecast(readings: DataFrame, split: datetime = FORECAST_SPLIT,
                             validation_days: int = 3) -> DataFrame:
     """Forecast each city's next-hour PM2.5 from its current hour.
 
@@ -94,7 +97,7 @@ def pm25_next_hour_forecast(readings: DataFrame, split: str = FORECAST_SPLIT,
     nxt = pairs.select("city", (F.col("h") - 1).alias("h"), F.col("pm25").alias("label"))
     ex = (pairs.filter(F.col("pm25").isNotNull())
           .join(nxt.filter(F.col("label").isNotNull()), ["city", "h"])).checkpoint()
-    split_h = F.unix_timestamp(F.lit(split)) / SECONDS_PER_HOUR
+    split_h = F.lit(int(split.timestamp()) // SECONDS_PER_HOUR)
     train = ex.filter(F.col("h") < split_h)
     caps = train.agg(F.percentile_approx("pm25", 0.99, 1000).alias("c25"),
                      F.percentile_approx("pm10", 0.99, 1000).alias("c10")).first()
