@@ -85,18 +85,18 @@ def top_polluted_cities(readings: DataFrame, k: int = 10) -> DataFrame:
 def latest_reading_per_location(readings: DataFrame) -> DataFrame:
     """Latest time, its value and the number of rows at that time per station and pollutant.
 
-    Two partial aggregations instead of a window: first per exact second,
-    then the greatest second per station, carrying that second's row count.
+    Two hash aggregations with numeric buffers instead of a window: first
+    per exact second (rows, and the value of the greatest reading id; rows
+    sharing a reading id are copies), then the greatest second per station,
+    carrying that second's row count and value.
     """
     t = timed_kept(readings)
     per_second = (t.groupBy("location", "parameter", "t")
                   .agg(F.count(F.lit(1)).alias("rows"),
-                       F.max(F.struct("reading_id", "value")).alias("best")))
-    latest = (per_second.groupBy("location", "parameter")
-              .agg(F.max(F.struct("t", "rows", "best")).alias("m")))
-    return latest.select("location", "parameter", F.col("m.t").alias("latest_t"),
-                         F.col("m.best.value").alias("value"),
-                         F.col("m.rows").alias("rows_at_latest"))
+                       F.max_by("value", "reading_id").alias("value")))
+    return (per_second.groupBy("location", "parameter")
+            .agg(F.max("t").alias("latest_t"), F.max_by("value", "t").alias("value"),
+                 F.max_by("rows", "t").alias("rows_at_latest")))
 
 
 def country_rollup(readings: DataFrame) -> DataFrame:

@@ -235,14 +235,14 @@ def latest_aqi_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_series(pm: DataFrame) -> DataFrame:
     """Row at the greatest ``date_unix`` per (city, parameter); ties share a mean.
 
-    ``max_by`` over a struct is a partial aggregate, so each task forwards a
-    single candidate per series and no group is ever gathered in one place.
+    ``max_by`` with numeric buffers is a partial hash aggregate, so each task
+    forwards a single candidate per series and no group is ever gathered
+    in one place.
     """
-    best = F.max_by(F.struct("rolling_avg", "aqi"), F.col("date_unix"))
     return (pm.groupBy("city", "parameter")
-            .agg(F.max("date_unix").alias("latest_t"), best.alias("_b"))
-            .select("city", "parameter", "latest_t",
-                    F.col("_b.rolling_avg").alias("rolling_avg"), F.col("_b.aqi").alias("aqi")))
+            .agg(F.max("date_unix").alias("latest_t"),
+                 F.max_by("rolling_avg", "date_unix").alias("rolling_avg"),
+                 F.max_by("aqi", "date_unix").alias("aqi")))
 
 
 LATEST_AQI_PER_CITY_SQL = f"""
@@ -280,12 +280,11 @@ def city_hourly_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     pm = (aqi_transform(spark, data_dir)
           .filter(F.col("parameter").isin("pm25", "pm10") & F.col("date_unix").isNotNull())
           .withColumn("hour", F.timestamp_seconds(F.floor(F.col("date_unix") / 3600) * 3600)))
-    best = F.max_by(F.struct("rolling_avg", F.coalesce("pm25_aqi", "pm10_aqi").alias("aqi")),
-                    F.col("date_unix"))
-    return (pm.groupBy("city", "parameter", "hour")
-            .agg(F.max("date_unix").alias("last_t"), best.alias("_b"))
-            .select("city", "parameter", "hour", "last_t", F.col("_b.rolling_avg").alias("rolling_avg"),
-                    F.col("_b.aqi").alias("aqi")))
+    return (pm.withColumn("aqi", F.coalesce("pm25_aqi", "pm10_aqi"))
+            .groupBy("city", "parameter", "hour")
+            .agg(F.max("date_unix").alias("last_t"),
+                 F.max_by("rolling_avg", "date_unix").alias("rolling_avg"),
+                 F.max_by("aqi", "date_unix").alias("aqi")))
 
 
 CITY_HOURLY_AQI_SQL = f"""
