@@ -5,7 +5,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.operators import quality as q
 from airshed.plans.sqltext import EPOCH_SQL, KEPT_POLLUTANTS_SQL
