@@ -28,9 +28,14 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "airshed", extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings (for local runs and tests)."""
+    """A session with the recommended settings (for local runs and tests).
+
+    In local mode the driver is the only executor, so it gets 8 GiB unless
+    ``extra`` says otherwise (it takes effect when this call starts the JVM).
+    """
     b = SparkSession.builder.master(master).appName(app_name)
-    for k, v in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
+    local = {"spark.driver.memory": "8g"} if master.startswith("local") else {}
+    for k, v in {**RECOMMENDED_CONF, **local, "spark.sql.shuffle.partitions": str(shuffle_partitions),
                  **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
