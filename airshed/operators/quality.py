@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from airshed.functions.timeparse import epoch_seconds
-from airshed.operators.transform import POLLUTANTS, filter_pollutants, with_epoch_seconds
+from airshed.operators.transform import (POLLUTANTS, filter_pollutants, rolling_mean,
+                                         with_epoch_seconds)
 
 CONTENT_COLUMNS = (
     "location", "city", "country", "parameter", "value", "unit", "date", "coordinates",
@@ -91,12 +92,25 @@ def local_time_mismatch(readings: DataFrame) -> DataFrame:
             .filter(F.col("diff_seconds") != 0))
 
 
-def unit_normalization(readings: DataFrame) -> DataFrame:
-    """``value_ugm3``: µg/m³ values as they are, ppm gases converted, else NULL."""
+def ugm3_value() -> F.Column:
+    """``value`` in µg/m³: as it is for µg/m³ units, converted for ppm gases, else NULL."""
     v = F.when(F.col("unit").isin(*UGM3_UNITS), F.col("value"))
     for gas, factor in PPM_TO_UGM3.items():
         v = v.when((F.col("unit") == "ppm") & (F.col("parameter") == gas), F.col("value") * factor)
-    return readings.select("reading_id", "parameter", "unit", "value", v.alias("value_ugm3"))
+    return v
+
+
+def unit_normalization(readings: DataFrame) -> DataFrame:
+    """``value_ugm3``: µg/m³ values as they are, ppm gases converted, else NULL."""
+    return readings.select("reading_id", "parameter", "unit", "value", ugm3_value().alias("value_ugm3"))
+
+
+def normalized_rolling_mean(readings: DataFrame) -> DataFrame:
+    """Trailing 24-hour mean per city and pollutant over values expressed in µg/m³."""
+    kept = with_epoch_seconds(filter_pollutants(readings)).withColumn("value_ugm3", ugm3_value())
+    return (rolling_mean(kept, value_col="value_ugm3", out_col="rolling_avg_ugm3")
+            .select("reading_id", "city", "parameter", "unit", "value", "value_ugm3", "date_unix",
+                    "rolling_avg_ugm3"))
 
 
 def unit_mismatch_report(readings: DataFrame) -> DataFrame:

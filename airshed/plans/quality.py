@@ -172,3 +172,28 @@ SELECT min(reading_id) AS reading_id,
        {CONTENT}
 FROM readings GROUP BY ALL
 """
+
+
+
+def normalized_rolling_mean_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-hour mean per city and pollutant over values in µg/m³.
+
+    Like ``rolling_mean_24h`` but on ``value_ugm3`` of ``unit_normalization``,
+    so ppm gas readings no longer mix with µg/m³ ones in one mean; readings
+    whose unit cannot be converted are skipped like NULL values.
+    """
+    return q.normalized_rolling_mean(tables.readings(spark, data_dir))
+
+
+NORMALIZED_ROLLING_MEAN_24H_SQL = f"""
+SELECT reading_id, city, parameter, unit, value, value_ugm3, date_unix,
+       round(avg(value_ugm3) OVER (PARTITION BY city, parameter ORDER BY date_unix
+             RANGE BETWEEN 86400 PRECEDING AND CURRENT ROW), 9) AS rolling_avg_ugm3
+FROM (SELECT *, {EPOCH_SQL} AS date_unix, CASE
+        WHEN unit IN ('µg/m³', 'μg/m³', 'ug/m3') THEN value
+        WHEN unit = 'ppm' AND parameter = 'no2' THEN value * 1880.0
+        WHEN unit = 'ppm' AND parameter = 'o3' THEN value * 1963.0
+        WHEN unit = 'ppm' AND parameter = 'co' THEN value * 1145.0
+        WHEN unit = 'ppm' AND parameter = 'so2' THEN value * 2620.0 END AS value_ugm3
+      FROM readings WHERE {KEPT_POLLUTANTS_SQL}) k
+"""
