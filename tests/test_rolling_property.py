@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from airshed.operators.transform import rolling_mean
+from airshed.operators.transform import rolling_mean, rolling_mean_single_window
 
 TIMES = st.one_of(st.none(), st.integers(0, 5).map(lambda d: 1_700_000_000 + d * 86400),
                   st.integers(1_700_000_000, 1_700_000_000 + 5 * 86400))
@@ -25,6 +25,8 @@ def test_matches_plain_window(spark, rows):
     got = {r.id: r.rolling_avg for r in rolling_mean(df).collect()}
     w = Window.partitionBy("city", "parameter").orderBy("date_unix").rangeBetween(-86400, 0)
     want = {r.id: r.m for r in df.select("id", F.round(F.avg("value").over(w), 9).alias("m")).collect()}
+    single = {r.id: r.rolling_avg for r in rolling_mean_single_window(df).collect()}
+    assert single == want
     assert got.keys() == want.keys()
     for k in want:
         assert (got[k] is None) == (want[k] is None), (k, got[k], want[k])
