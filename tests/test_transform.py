@@ -100,6 +100,10 @@ def test_plan_has_no_python_and_pushes_pollutant_filter(spark, tmp_path, edge_ro
     plan = tf.aqi_transform(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [In(parameter" in plan or "PushedFilters: [IsNotNull(parameter), In(parameter" in plan
+    # The aggregation side of the rolling mean reads four columns, date.utc only.
+    assert "ReadSchema: struct<city:string,parameter:string,value:double,date:struct<utc:string>>" in plan
+    # The country filter reaches the scan of the wide side.
+    assert "In(country, [FR,GB,NL])" in plan
 
 
 def test_mean_lies_within_frame(edge_rows):
