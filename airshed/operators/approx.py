@@ -50,10 +50,22 @@ def heavy_hitter_locations(readings: DataFrame, share: float = 0.01) -> DataFram
     return counts.filter(F.col("rows_estimate") >= F.lit(share) * total)
 
 
-def stratified_sample(readings: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """About ``fraction`` of every pollutant stratum (NULL parameter included).
+def stratified_sample(readings: DataFrame, fraction: float = 0.01, seed: int = 7,
+                      stratum: str = "parameter") -> DataFrame:
+    """About ``fraction`` of every stratum (NULL a stratum of its own), each stratum represented.
 
-    Each row is kept independently with probability ``fraction``, which
-    samples every stratum at that rate without listing the strata first.
+    A row is kept when a seeded hash of its content falls below
+    ``fraction``; the hash is deterministic, so a retried task keeps the same
+    rows.  The row with the smallest hash of each stratum is kept as well, so
+    no stratum is left out; that adds at most one row per stratum.  The
+    per-stratum minimum is a one-row-per-stratum aggregate, joined back
+    without shuffling the rows when it is small.
     """
-    return readings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in readings.columns])
+    tagged = readings.withColumn("_h", h)
+    unit = F.pmod(F.col("_h"), F.lit(1_000_000)) / 1_000_000.0
+    firsts = tagged.groupBy(F.col(stratum).alias("_s")).agg(F.min("_h").alias("_first"))
+    joined = tagged.alias("_r").join(firsts.alias("_f"),
+                                     F.col(f"_r.{stratum}").eqNullSafe(F.col("_f._s")), "left")
+    return (joined.filter((unit < fraction) | (F.col("_h") == F.col("_first")))
+            .select(*[F.col(f"_r.{c}") for c in readings.columns]))
