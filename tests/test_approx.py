@@ -34,6 +34,7 @@ def test_stratified_sample_rates(spark):
     s = approx.stratified_sample(spark, d)
     sizes = {r.parameter: r["count"] for r in tables.readings(spark, d).groupBy("parameter").count().collect()}
     got = {r.parameter: r["count"] for r in s.groupBy("parameter").count().collect()}
+    assert set(got) == set(sizes)
     for p, n in sizes.items():
         k = got.get(p, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2, (p, n, k)
