@@ -109,25 +109,36 @@ def upsert_combined_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_in_order(spark, table, FILE_OUTPUT_COLUMNS)
 
 
-def aqi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild per-country tables and the combined table from all files read together.
-
-    The uploads are landed once as a raw table, the transform runs once
-    over it, and its rows are staged partitioned by country; every table is
-    written from the staged copy.  Returns the three country tables read back.
+def backfill(lines: DataFrame, folder: str, database: str) -> list[str]:
+    """Rebuild the per-country tables and the combined table from raw lines.
+
+    ``lines`` holds ``(file_name, line_no, line)`` of every file to load (for
+    example from ``read_ndjson_lines``).  The lines are parsed once into the
+    landed raw table ``<database>.raw_measurements``; the transform runs once
+    over it, so 24-hour means span files; its rows are staged partitioned by
+    country under ``folder``; the country tables ``<database>.<country>_rolling_avg``
+    (at ``<folder>/rolling_avg_<country>``) are replaced from the staged copy,
+    and all countries are appended to ``<database>.aqi_combined`` in one
+    write.  Returns the country table names.
     """
-    folder = work_folder(spark, "backfill")
-    db = new_database(spark, folder)
-    # Parse the raw text once into the landed raw table; the transform then
-    # reads that columnar table, with its filters pushed into the scan.
-    raw = f"{db}.raw_measurements"
-    (parsed_uploads(spark, data_dir).write.format("parquet")
+    spark = lines.sparkSession
+    raw = f"{database}.raw_measurements"
+    (parse_lines(lines).write.format("parquet").mode("overwrite")
      .option("path", f"{folder}/raw_measurements").saveAsTable(raw))
     result = transform_all_files(spark.table(raw))
     staging = f"{folder}/staging"
-    names = sinks.write_country_tables(result, folder, database=db, staging=staging)
+    names = sinks.write_country_tables(result, folder, database=database, staging=staging)
     staged = spark.read.parquet(staging).select(*result.columns)
-    sinks.append_combined_table(staged, f"{db}.aqi_combined", f"{folder}/aqi_combined")
+    sinks.append_combined_table(staged, f"{database}.aqi_combined", f"{folder}/aqi_combined")
+    return names
+
+
+def aqi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild per-country and combined tables from all uploaded files read
+    together, and return the three country tables read back."""
+    folder = work_folder(spark, "backfill")
+    db = new_database(spark, folder)
+    names = backfill(tables.upload_lines(spark, data_dir), folder, db)
     out = None
     for n in names:
         t = sinks.read_in_order(spark, n, FILE_OUTPUT_COLUMNS)
