@@ -41,11 +41,29 @@ def quarantine_reason(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reason", reason)
 
 
-def write_quarantine(readings: DataFrame, clean_path: str, rejects_path: str) -> None:
-    """Write clean rows and tagged rejects; together they are exactly the input."""
-    tagged = quarantine_reason(readings)
-    tagged.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejects_path)
+def write_quarantine(readings: DataFrame, root: str) -> tuple[str, str]:
+    """Write the clean table and the rejects table in one pass over the input.
+
+    The tagged rows are written once, partitioned by ``status``, so
+    ``<root>/status=clean`` holds the clean rows and ``<root>/status=rejected``
+    the rejects with their ``reason``; together they are exactly the input.
+    Returns the two table paths (read them with ``clean_rows`` and
+    ``rejected_rows``).
+    """
+    tagged = quarantine_reason(readings).withColumn(
+        "status", F.when(F.col("reason").isNull(), "clean").otherwise("rejected"))
+    tagged.write.mode("overwrite").partitionBy("status").parquet(root)
+    return f"{root}/status=clean", f"{root}/status=rejected"
+
+
+def clean_rows(spark, root: str) -> DataFrame:
+    """The clean table written by ``write_quarantine`` (only its partition is read)."""
+    return spark.read.parquet(root).filter(F.col("status") == "clean").drop("status", "reason")
+
+
+def rejected_rows(spark, root: str) -> DataFrame:
+    """The rejects table written by ``write_quarantine``, with each row's reason."""
+    return spark.read.parquet(root).filter(F.col("status") == "rejected").drop("status")
 
 
 def parameter_spelling_report(readings: DataFrame) -> DataFrame:

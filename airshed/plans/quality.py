@@ -17,8 +17,8 @@ CONTENT = ", ".join(f'"{c}"' if c == "date" else c for c in q.CONTENT_COLUMNS)
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and rejected readings; return the rejects with their reason."""
     folder = work_folder(spark, "quarantine")
-    q.write_quarantine(tables.readings(spark, data_dir), f"{folder}/clean", f"{folder}/rejects")
-    return spark.read.parquet(f"{folder}/rejects").select("reading_id", "file_name", "reason")
+    q.write_quarantine(tables.readings(spark, data_dir), f"{folder}/readings")
+    return q.rejected_rows(spark, f"{folder}/readings").select("reading_id", "file_name", "reason")
 
 
 QUARANTINE_BAD_READINGS_SQL = f"""

@@ -36,10 +36,16 @@ def test_dedupe_keeps_every_content_once(spark):
     assert r.select(*content).subtract(d.select(*content)).count() == 0
 
 
-def test_quarantine_partitions_the_input(spark):
-    rejects = quality_plans.quarantine_bad_readings(spark, D).count()
-    clean = quality.quarantine_reason(tables.readings(spark, D)).filter(F.col("reason").isNull()).count()
-    assert rejects + clean == tables.readings(spark, D).count()
+def test_quarantine_partitions_the_input(spark, tmp_path):
+    r = tables.readings(spark, D)
+    root = str(tmp_path / "q")
+    quality.write_quarantine(r, root)
+    clean, rejected = quality.clean_rows(spark, root), quality.rejected_rows(spark, root)
+    assert clean.columns == r.columns
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
+    both = clean.unionByName(rejected.drop("reason"))
+    assert both.exceptAll(r).count() == 0 and r.exceptAll(both).count() == 0
+    assert quality_plans.quarantine_bad_readings(spark, D).count() == rejected.count()
 
 
 def test_heavy_hitters_bounds(spark):
