@@ -5,6 +5,7 @@ All readings and uploaded lines here are made up for the test.
 
 import os
 
+from pyspark.sql import functions as F
 
 from airshed.operators.transform import aqi_transform
 from airshed.sources.tables import READINGS_SCHEMA
@@ -86,3 +87,36 @@ def test_hourly_stream_counts_each_row_once(spark, tmp_path):
                                                  w + "/log", w + "/cp2"))
     got = rs.latest_versions(spark, w + "/log", ["city", "parameter", "window_start"])
     assert sorted((r.city, r.n) for r in got.collect()) == [("Alder", 1)] * 4
+
+
+def test_dedupe_stream_drops_repeated_ids_across_batches_and_restarts(spark, tmp_path):
+    src = tmp_path / "in"
+    rows = _readings(spark, ROWS[:3])
+    rows.coalesce(1).write.parquet(str(src / "b=0"))
+    rows.filter(F.col("reading_id") == 0).coalesce(1).write.parquet(str(src / "b=1"))  # a copy landed again
+    for i, f in enumerate(sorted(src.rglob("*.parquet"))):
+        os.utime(f, (1_600_000_000 + i, 1_600_000_000 + i))
+    w = str(tmp_path)
+    for _ in range(2):
+        _run(lambda: rs.dedupe_readings_stream(rs.landed_readings_stream(spark, str(src / "*"), 1),
+                                               w + "/out", w + "/cp"))
+    out = spark.read.schema(READINGS_SCHEMA).parquet(w + "/out")
+    assert sorted(r.reading_id for r in out.collect()) == [0, 1, 2]
+
+
+def test_upload_rate_counts_redelivered_events_once(spark, tmp_path):
+    from datetime import datetime, timezone
+    schema = "event_id long, name string, size_bytes long, time_created timestamp"
+    t = datetime(2025, 3, 10, 5, 30, tzinfo=timezone.utc)
+    first = [(1, "a.ndjson", 10, t), (2, "b.ndjson", 20, t), (3, "_SUCCESS", 0, t)]
+    again = [(1, "a.ndjson", 10, t)]  # the same event delivered twice
+    src = tmp_path / "ev"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(src / "b=0"))
+    spark.createDataFrame(again, schema).coalesce(1).write.parquet(str(src / "b=1"))
+    for i, f in enumerate(sorted(src.rglob("*.parquet"))):
+        os.utime(f, (1_600_000_000 + i, 1_600_000_000 + i))
+    w = str(tmp_path)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src / "*"))
+    _run(lambda: rs.upload_rate_stream(stream, w + "/log", w + "/cp"))
+    got = [(r.files, r.bytes) for r in rs.upload_rate(spark, w + "/log").collect()]
+    assert got == [(2, 30)]
