@@ -150,7 +150,8 @@ def select_countries(df: DataFrame, countries: Sequence[str] | DataFrame = COUNT
     and falls back to a shuffled join otherwise.
     """
     if isinstance(countries, DataFrame):
-        codes = (countries.select(F.trim(F.col(code_col)).alias("_code"))
+        codes = (countries.select(F.regexp_replace(F.col(code_col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+                                  .alias("_code"))
                  .filter(F.col("_code").isNotNull()).distinct())
         return df.join(codes, df["country"] == codes["_code"], "left_semi")
     return df.filter(F.col("country").isin(list(countries)))
