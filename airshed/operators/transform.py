@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.aqi import pm10_index, pm25_index
 from airshed.functions.timeparse import SECONDS_PER_DAY, epoch_seconds
+from airshed.sources.countries import strip_space
 
 # Pollutants the air quality work keeps (exact, case-sensitive codes).
 POLLUTANTS = ("o3", "no2", "co", "pm10", "pm25")
@@ -150,8 +151,7 @@ def select_countries(df: DataFrame, countries: Sequence[str] | DataFrame = COUNT
     and falls back to a shuffled join otherwise.
     """
     if isinstance(countries, DataFrame):
-        codes = (countries.select(F.regexp_replace(F.col(code_col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-                                  .alias("_code"))
+        codes = (countries.select(strip_space(F.col(code_col)).alias("_code"))
                  .filter(F.col("_code").isNotNull()).distinct())
         return df.join(codes, df["country"] == codes["_code"], "left_semi")
     return df.filter(F.col("country").isin(list(countries)))
