@@ -22,10 +22,11 @@ RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 UNWANTED = ("casino", "casino-win", "free-bets", "betting", "poker", "slots", "jackpot", "lottery", "adult", "adult-x",
             "xxx", "porn", "sex-cams", "escort", "nude", "spam", "spam-farm", "link-farm", "cheap-pills", "viagra",
             "pharma-deals", "payday-loans", "fast-cash", "replica-watches", "warez", "torrent-crack", "keygen",
-            "free-gift", "win-prize", "seo-boost")
+            "free-gift", "win-prize", "seo-boost", "ads-server", "click-track")
 ORDINARY = ("news", "daily", "library", "museum", "weather", "recipes", "garden", "science", "history", "travel",
             "kitchen", "school", "university", "research", "theatre", "music", "football", "health", "law", "market",
-            "thether", "anderon", "inering", "thanor", "ereathe", "ontion", "stathe", "hereand", "lingen", "tionale")
+            "thether", "anderon", "inering", "thanor", "ereathe", "ontion", "stathe", "hereand", "lingen", "tionale",
+            "thst", "ntnl", "htmth", "brnst", "thrnt", "sthnd", "ststh", "nthst")
 PLACES = ("www.{}.example.org/en/{}", "{}.example.com/fr/{}.html", "blog.{}.example.org/de/{}/", "m.{}.example.com/en/{}",
           "{}.example.net/es/{}")
 
