@@ -1,0 +1,41 @@
+"""Connected components of a large graph in a few distributed rounds."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airshed.session import work_folder
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to and read from the shared work folder, which ends their lineage."""
+    path = work_folder(rows.sparkSession, name) + "/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for nodes of ``a, b`` (both long) with a link.
+
+    Links are rewired to ever smaller neighbours, alternately from the larger
+    and the smaller ones, until every node hangs on the smallest of its
+    component.  The rounds grow with the logarithm of the longest chain.
+    """
+    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    state = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        links = stored(small.select("e.*").where("a <> b").distinct(), "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    roots = links.select(F.col("b").alias("a"), "b").distinct()
+    return links.union(roots).select(F.col("a").alias("node"), F.col("b").alias("component"))
