@@ -148,8 +148,24 @@ def fit_language_model(labelled: list[tuple[str, str]], passes: int = 4, rate: f
 
 def learn_languages(docs: DataFrame, most: int = SAMPLE_TEXTS) -> LanguageModel:
     """Fit on at most ``most`` labelled texts that are not held out."""
-    rows = docs.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    return fit_language_model([(r.text, r.lang) for r in training_rows(rows, "doc_id", most).collect()])
+    chosen = training_rows(docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id"), "doc_id", most)
+    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen.distinct()), "doc_id")
+    known = rows.where("text IS NOT NULL AND lang IS NOT NULL").orderBy("doc_id", "lang", F.xxhash64("text"))
+    return fit_language_model([(r.text, r.lang) for r in known.limit(most).collect()])
+
+
+def text_languages(m: LanguageModel, lists: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """By text the number of its language (that of ``und`` for none) and the score; then word posteriors."""
+    n = len(lists)
+    best, score = np.full(n, len(m.languages)), np.zeros(n)
+    if not m.languages or not any(lists):
+        return best, score, np.zeros((0, 1)), np.zeros(0, np.int64)
+    p, text = m.posteriors(lists)
+    mass = np.stack([np.bincount(text, p[:, i], n) for i in range(p.shape[1])], 1)
+    known = mass.sum(1) > 0
+    best[known] = mass[known].argmax(1)
+    score[known] = np.minimum(1, mass[known].max(1) / mass[known].sum(1))
+    return best, score, p, text
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, runs: bool = True) -> DataFrame:
@@ -168,22 +184,15 @@ def label_languages(docs: DataFrame, model: LanguageModel, runs: bool = True) ->
         names = np.array([*m.languages, UNKNOWN], object)
         for batch in by_bytes(batches):
             lists = [WORD.findall(t.lower()) for t in texts(batch)]
-            n = len(lists)
-            best, score, stretches = np.full(n, len(m.languages)), np.zeros(n), [[] for _ in lists]
-            if m.languages and any(lists):
-                p, text = m.posteriors(lists)
-                mass = np.stack([np.bincount(text, p[:, i], n) for i in range(p.shape[1])], 1)
-                total = mass.sum(1)
-                known = total > 0
-                best[known] = mass[known].argmax(1)
-                score[known] = np.minimum(1, mass[known].max(1) / total[known])
-                if runs:
-                    by_text = np.argsort(text, kind="stable")
-                    path = np.split(p.argmax(1)[by_text], np.cumsum([len(x) for x in lists])[:-1])
-                    for i, labels in enumerate(path):
-                        cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
-                        stretches[i] = [{"lang": names[labels[a]], "first_word": a, "n_words": b - a}
-                                        for a, b in zip(cuts, cuts[1:]) if b > a]
+            best, score, p, text = text_languages(m, lists)
+            stretches = [[] for _ in lists]
+            if runs and len(p):
+                by_text = np.argsort(text, kind="stable")
+                path = np.split(p.argmax(1)[by_text], np.cumsum([len(x) for x in lists])[:-1])
+                for i, labels in enumerate(path):
+                    cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
+                    stretches[i] = [{"lang": names[labels[a]], "first_word": a, "n_words": b - a}
+                                    for a, b in zip(cuts, cuts[1:]) if b > a]
             yield pa.record_batch([batch.column(0), pa.array(names[best], pa.string()), pa.array(score),
                                    pa.array(stretches, run_type)], ["doc_id", "lang_pred", "score", "runs"])
 
@@ -193,6 +202,23 @@ def label_languages(docs: DataFrame, model: LanguageModel, runs: bool = True) ->
     return out if runs else out.drop("runs")
 
 
+def known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language with a score of at least ``least``.
+
+    Null texts and texts without a letter go.  If no row has a language to
+    learn from, none stays.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
+    column = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in by_bytes(batches, column):
+            best, score, *_ = text_languages(shared.value, [WORD.findall(t.lower()) for t in texts(batch, column)])
+            yield batch.filter(pa.array((best < len(shared.value.languages)) & (score >= least)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of all documents, with the fold that the model never saw marked."""
     docs = read_table(spark, data_dir, "documents")
