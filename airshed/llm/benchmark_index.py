@@ -38,12 +38,13 @@ class BenchmarkIndex:
         self.vocabulary: dict[str, int] = {}
         codes = np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for ws in items for w in ws], np.int64)
         sizes = np.array([len(ws) for ws in items], np.int64)
+        usual = max(1.0, sizes.sum() / max(1, len(items)))
         self.n_items, n_terms = len(items), len(self.vocabulary)
         pair, often = np.unique(codes * max(1, len(items)) + np.repeat(np.arange(len(items)), sizes), return_counts=True)
         term, self.item = pair // max(1, len(items)), pair % max(1, len(items))
         holds = np.bincount(term, minlength=n_terms)
         idf = np.log1p((len(items) - holds + 0.5) / (holds + 0.5))
-        score = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * sizes[self.item] / max(1, sizes.mean())))
+        score = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * sizes[self.item] / usual))
         self.score = score / np.bincount(self.item, score, len(items))[self.item] if len(pair) else score
         self.start = np.concatenate([[0], np.cumsum(holds)])
         self.n_blocks = len(items) // BLOCK_ITEMS + 1

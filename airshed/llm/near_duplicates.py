@@ -30,33 +30,29 @@ def text_hash(text):
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """``node`` (hash of the text), ``row``, ``doc_id``, ``signature`` and ``bag`` of every row, stored."""
+    """``row``, ``node`` (hash of the text), ``doc_id``, ``buckets`` and ``bag`` of every row, stored."""
     def sign(batches):
         for batch in by_bytes(batches, 2, 2 << 20):
             found = shingle_bags(texts(batch, 2))
-            rows = signatures(*found, batch.num_rows)
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array([r.tobytes() for r in rows], pa.binary()),
-                                   pa.array(occurrences(*found, batch.num_rows), pa.binary())],
-                                  ["node", "doc_id", "signature", "bag"])
+            buckets = bands(signatures(*found, batch.num_rows))
+            width = buckets.shape[1]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.ListArray.from_arrays(
+                np.arange(0, batch.num_rows * width + 1, width, dtype=np.int32), buckets.ravel()),
+                pa.array(occurrences(*found, batch.num_rows), pa.binary())], ["node", "doc_id", "buckets", "bag"])
 
     rows = docs.select(text_hash(docs["text"]).alias("node"), docs["doc_id"], docs["text"].cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    out = rows.mapInArrow(sign, f"node long, doc_id {kind}, signature binary, bag binary")
+    out = rows.mapInArrow(sign, f"node long, doc_id {kind}, buckets array<long>, bag binary")
     return stored(out.withColumn("row", F.monotonically_increasing_id()), "signatures")
 
 
-def bands(nodes: DataFrame) -> DataFrame:
-    """``node`` and ``bucket`` for each band of each signature."""
-    def cut(batches):
-        for batch in batches:
-            sig = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<u4").reshape(-1, PLACES // BAND_PLACES, BAND_PLACES)
-            bucket = np.zeros(sig.shape[:2], np.uint64) + np.arange(sig.shape[1], dtype=np.uint64)
-            for i in range(BAND_PLACES):
-                bucket = mixed(bucket ^ sig[:, :, i], i)
-            yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), sig.shape[1])),
-                                   pa.array(bucket.ravel().view(np.int64))], ["node", "bucket"])
-
-    return nodes.select("node", "signature").mapInArrow(cut, "node long, bucket long")
+def bands(signature: np.ndarray) -> np.ndarray:
+    """By text one bucket for each band of its signature."""
+    cut = signature.reshape(len(signature), PLACES // BAND_PLACES, BAND_PLACES)
+    bucket = np.zeros(cut.shape[:2], np.uint64) + np.arange(cut.shape[1], dtype=np.uint64)
+    for i in range(BAND_PLACES):
+        bucket = mixed(bucket ^ cut[:, :, i], i)
+    return bucket.view(np.int64)
 
 
 def similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
@@ -74,10 +70,12 @@ def similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
 def near_duplicate_nodes(rows: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``node`` and ``component`` for the nodes of ``signed`` rows that have a near duplicate."""
     one = rows.groupBy("node").agg(F.min("row").alias("row"))
-    nodes = rows.join(one.select("row"), "row", "left_semi")
-    member = bands(nodes)
+    member = rows.select("row", "buckets").join(one, "row").select("node", F.explode("buckets").alias("bucket"))
     shared = member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     member = stored(member.join(shared, "bucket"), "buckets")
+    # The large column moves once, and only nodes that meet others keep it.
+    candidates = one.join(member.select("node").distinct(), "node")
+    nodes = stored(rows.select("row", "bag").join(candidates, "row").select("node", "bag"), "bags")
     # Rank by buckets shared; the hash below 2**20 settles ties.
     weight = member.groupBy("node").agg(F.least(F.sum("n"), F.lit(1 << 42)).alias("w")).select(
         "node", (F.col("w") * (1 << 20) + F.shiftrightunsigned(F.xxhash64("node"), 44)).alias("rank"))
