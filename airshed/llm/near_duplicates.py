@@ -2,9 +2,9 @@
 
 Equal texts are one node.  Nodes that share a band of their signatures form a
 bucket; each is compared with the bucket's leader only, so a bucket of n nodes
-costs n comparisons.  The first leader is the node that shares most buckets,
-which in a group of edited copies is the text they come from.  Then nodes that
-are still apart meet other leaders, until a round finds no new link.  A link
+costs n comparisons at most.  The first leader is the node that shares most
+buckets, which in a group of edited copies is the text they come from.  Then
+the components that a bucket still holds meet through one node each.  A link
 counts if the bags of five-word shingles overlap by 0.8 or more.
 """
 
@@ -22,6 +22,7 @@ from airshed.llm.perfect_hash import mixed
 from airshed.sources.tables import read_table
 
 SIMILARITY = 0.8
+LEADERS = 3  # a node is first compared with those of highest rank
 BAND_PLACES = 5  # at 0.8 a pair shares one of 25 bands with probability 0.99995
 
 
@@ -56,19 +57,22 @@ def bands(signature: np.ndarray) -> np.ndarray:
 
 
 def similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
-    """The pairs ``a, b`` whose bags overlap by at least ``least``."""
+    """The pairs ``node, leader`` whose bags overlap by at least ``least``."""
     def compare(batches):
         for batch in batches:
             ok = [similarity(x, y) >= least for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+            yield batch.select(["node", "leader"]).filter(pa.array(ok, pa.bool_()))
 
-    left, right = (bags.select(F.col("node").alias(n), F.col("bag").alias(f"bag_{n}")) for n in "ab")
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "bag_a", "bag_b")
-            .mapInArrow(compare, "a long, b long"))
+    other = bags.select(F.col("node").alias("leader"), F.col("bag").alias("leader_bag"))
+    both = pairs.join(bags, "node").join(other, "leader").select("node", "leader", "bag", "leader_bag")
+    return stored(both.mapInArrow(compare, "node long, leader long"), "links")
 
 
-def near_duplicate_nodes(rows: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``node`` and ``component`` for the nodes of ``signed`` rows that have a near duplicate."""
+def near_duplicate_nodes(rows: DataFrame, least: float = SIMILARITY, turns: int = 1) -> DataFrame:
+    """``node`` and ``component`` for the nodes of ``signed`` rows that have a near duplicate.
+
+    ``turns`` is how often components that are still apart in a bucket meet anew.
+    """
     one = rows.groupBy("node").agg(F.min("row").alias("row"))
     member = rows.select("row", "buckets").join(one, "row").select("node", F.explode("buckets").alias("bucket"))
     shared = member.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -79,24 +83,46 @@ def near_duplicate_nodes(rows: DataFrame, least: float = SIMILARITY) -> DataFram
     # Rank by buckets shared; the hash below 2**20 settles ties.
     weight = member.groupBy("node").agg(F.least(F.sum("n"), F.lit(1 << 42)).alias("w")).select(
         "node", (F.col("w") * (1 << 20) + F.shiftrightunsigned(F.xxhash64("node"), 44)).alias("rank"))
-    ranked = member.join(weight, "node").select("node", "bucket", "rank", F.col("node").alias("part"))
-    links, parts, tries = None, None, 0
-    while True:
-        leader = ranked.groupBy("bucket").agg(F.max_by("node", "rank").alias("leader"), F.max_by("part", "rank").alias("of"))
-        pairs = (ranked.join(leader, "bucket").where("part <> of")
-                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-        found = stored(similar(pairs, nodes, least), "links")
-        if tries > 0 and found.isEmpty():
-            return parts
-        links = found if links is None else links.union(found)
-        parts = connected_components(links)
-        tries += 1
-        # Buckets that still hold several components, with leaders by a new hash.
-        placed = member.join(parts, "node", "left").select(
+    ranked = member.join(weight, "node").select("node", "bucket", "rank")
+    leader = ranked.groupBy("bucket").agg(F.max("rank").alias("top"), F.max_by("node", "rank").alias("leader"))
+    best = F.slice(F.sort_array(F.collect_set(F.struct("top", "leader")), asc=False), 1, LEADERS)
+    pairs = (ranked.select("node", "bucket").join(leader, "bucket").where("node <> leader")
+             .groupBy("node").agg(F.explode(best).alias("l")).select("node", F.col("l.leader").alias("leader")))
+    parts = joined_parts(None, similar(pairs, nodes, least))
+    for turn in range(1, turns + 1):
+        placed = member.select("node", "bucket").join(parts, "node", "left").select(
             "node", "bucket", F.coalesce("component", "node").alias("part"),
-            F.xxhash64(F.lit(tries), "node", "bucket").alias("rank"))
-        apart = placed.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
-        ranked = stored(placed.join(apart.select("bucket"), "bucket"), "apart")
+            F.xxhash64(F.lit(turn), "node", "bucket").alias("hash"))
+        # One node speaks for each component in a bucket.  It meets the one of the
+        # component with most nodes there, and one picked by hash.
+        speaker = stored(placed.groupBy("bucket", "part").agg(
+            F.max_by("node", "hash").alias("node"), F.max("hash").alias("hash"), F.count("*").alias("size")), "speakers")
+        leaders = speaker.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.max_by("node", "size").alias("x"), F.max_by("node", "hash").alias("y")).where("n > 1")
+        pairs = speaker.join(leaders, "bucket").select("node", F.explode(F.array("x", "y")).alias("leader"))
+        found = similar(pairs.where("node <> leader").distinct(), nodes, least)
+        parts = joined_parts(parts, found)
+    return parts
+
+
+def joined_parts(parts: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components (``node``, ``component``) after adding ``links`` between nodes to those in ``parts``.
+
+    At first a node is linked to ``LEADERS`` leaders at most: linking these to one
+    another and the node to one of them leaves little to connect.
+    """
+    links = links.select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    if parts is None:
+        own = links.groupBy("a").agg(F.collect_set("b").alias("to")).select("a", "to", F.array_min("to").alias("b"))
+        return stored(connected_components(own.select("a", "b").union(
+            own.select(F.explode("to").alias("a"), "b").where("a <> b").distinct())), "parts")
+    of = lambda n: parts.select(F.col("node").alias(n), F.col("component").alias(f"part_{n}"))
+    links = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")).where("a <> b").distinct()
+    new = stored(connected_components(links), "parts")
+    moved = new.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    old = parts.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return stored(old.union(new.join(parts, "node", "left_anti")), "parts")
 
 
 def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
