@@ -25,7 +25,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 UNSEEN = {"head", "script", "style", "noscript", "template", "title", "iframe", "svg"}
 INLINE = {"a", "abbr", "b", "cite", "code", "em", "font", "i", "kbd", "label", "mark", "q", "s", "small", "span", "strong",
           "sub", "sup", "time", "tt", "u"}
-TAGS = (("nav", "menu"), ("header",), ("footer",), ("aside",), ("form", "button", "select", "textarea", "fieldset"),
+TAGS = (("", "html", "body"), ("nav", "menu"), ("header",), ("footer",), ("aside",), ("form", "button", "select", "textarea", "fieldset"),
         ("article", "main"), ("h1", "h2", "h3", "h4", "h5", "h6"), ("p", "blockquote", "pre"), ("ul", "ol", "li"), ("a",))
 WORDS_OUTSIDE = ("ad", "ads", "advert", "banner", "promo", "sponsored", "nav", "menu", "sidebar", "footer", "header", "comment",
                  "comments", "cookie", "notice", "popup", "share", "social", "related", "newsletter", "subscribe", "breadcrumbs")
@@ -94,15 +94,17 @@ class PageTree(HTMLParser):
 
 def features(tree: PageTree) -> np.ndarray:
     """One row of features a node."""
-    depth, siblings, rows = {None: -1}, {None: 1}, []
+    depth, siblings, around, rows = {None: -1}, {None: 1}, {None: (0, 0)}, []
     for node in tree.all:
         up = node.parent
         depth[node] = depth[up] + 1
         siblings[node] = max(1, sum(type(c) is Node for c in node.children))
-        outer = up.size if up else node.size
+        outer, own = up.size if up else node.size, attributes(node.tag, node.words)
+        # Whether the node or one around it has an attribute word, or is an article.
+        around[node] = (around[up][0] or own[0] > 0, around[up][1] or own[1] > 0 or node.tag in ("article", "main"))
         rows.append((min(depth[node], 20), node.size, node.linked / max(1, node.size), node.nodes, node.size / node.nodes,
                      100 * node.stops / max(20, node.size), min(siblings[up], 50), node.size / max(1, outer),
-                     outer / siblings[up], *attributes(node.tag, node.words)))
+                     outer / siblings[up], *around[node], *own))
     out = np.array(rows, float)
     out[:, [1, 3, 8]] = np.log1p(out[:, [1, 3, 8]])
     return out
@@ -132,7 +134,7 @@ def main_text(tree: PageTree, keep: np.ndarray) -> str:
             end_line()
         elif isinstance(child, str):
             line.append(child)
-        elif child.tag not in UNSEEN and (kept[child] or child.tag in INLINE and child.tag != "a" or child is tree.root):
+        elif child.tag not in UNSEEN and (kept[child] or child.tag in INLINE or child is tree.root):
             block = child.tag not in INLINE
             if block:
                 end_line()
@@ -145,6 +147,7 @@ def training_page(rng: random.Random) -> str:
     def words(a, b): return " ".join("".join(rng.choices("aeinorstl", k=rng.randint(2, 9))) for _ in range(rng.randint(a, b)))
     stop = rng.choice([". ", ". ", ". ", " | ", " "])
     def prose(a, b): return stop.join(words(3, 14).capitalize() for _ in range(rng.randint(a, b))) + stop.strip()
+    def some(): return prose(1, rng.choice([1, 3, 12])) + rng.choice(["", "", f' <a href="/">{words(1, 3)}</a> {words(1, 5)}.'])
     def links(n): return "".join(f'<li><a href="/">{words(1, 3)}</a></li>' for _ in range(n))
     def div(kind, inner): return f'<div class="{kind} x">{inner}</div>'
     outside = [
@@ -157,12 +160,12 @@ def training_page(rng: random.Random) -> str:
              lambda: div("related", f"<ul>{links(4)}</ul>"), lambda: div("newsletter", prose(1, 2)),
              lambda: f'<section id="comments x">{"".join(f"<div class=comment><p>{prose(1, 4)}</p></div>" for _ in range(3))}</section>']
     body = f"<h1>{words(1, 9)}</h1>" + "".join(rng.choice(["<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>",
-                                             "<blockquote>{}</blockquote>"]).format(prose(1, rng.choice([1, 3, 12]))) for _ in range(rng.randint(0, 9)))
+                                             "<blockquote>{}</blockquote>"]).format(some()) for _ in range(rng.randint(0, 9)))
     if rng.random() < 0.3:
         body += rng.choice(outside)()
     inside = rng.choice(["<article>{}</article>", "<article>{}</article>", "<main>{}</main>", '<div class="content">{}</div>', '<div id="post">{}</div>'])
     top = "".join(part() for part in rng.sample(outside, rng.randint(1, 4)))
-    return f"<html><body>{top}{inside.format(body)}{''.join(part() for part in rng.sample(after, rng.randint(1, 3)))}</body></html>"
+    return f"<html><head><title>{words(1, 5)}</title></head><body>{top}{inside.format(body)}{''.join(part() for part in rng.sample(after, rng.randint(1, 3)))}</body></html>"
 
 
 @lru_cache(maxsize=1)
