@@ -31,7 +31,8 @@ def station_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11) ->
     Hours a station never reported take its overall mean; profiles are
     scaled to unit variance before k-means so shape and level both count.
     """
-    s = station_hourly_means(readings).filter(F.col("parameter") == "pm25")
+    valid = readings.filter(F.col("value") >= 0)
+    s = station_hourly_means(valid).filter(F.col("parameter") == "pm25")
     hod = F.pmod(F.col("h"), F.lit(24)).cast("int")
     prof = s.withColumn("_hod", hod).groupBy("location").pivot("_hod", list(range(24))).agg(F.avg("v"))
     overall = s.groupBy("location").agg(F.avg("v").alias("mean_pm25"),
@@ -94,9 +95,11 @@ def pm25_next_hour_forecast(readings: DataFrame, split: datetime = FORECAST_SPLI
     """
     checkpoint_root(readings.sparkSession)
     pairs = _city_hour_pairs(readings)
-    nxt = pairs.select("city", (F.col("h") - 1).alias("h"), F.col("pm25").alias("label"))
+    nxt = pairs.select(F.col("city").alias("_city"), (F.col("h") - 1).alias("_h"), F.col("pm25").alias("label"))
+    # Readings without a city form a group of their own.
+    same = F.col("city").eqNullSafe(F.col("_city")) & (F.col("h") == F.col("_h"))
     ex = (pairs.filter(F.col("pm25").isNotNull())
-          .join(nxt.filter(F.col("label").isNotNull()), ["city", "h"])).checkpoint()
+          .join(nxt.filter(F.col("label").isNotNull()), same).drop("_city", "_h")).checkpoint()
     split_h = F.lit(int(split.timestamp()) // SECONDS_PER_HOUR)
     train = ex.filter(F.col("h") < split_h)
     caps = train.agg(F.percentile_approx("pm25", 0.99, 1000).alias("c25"),
@@ -129,7 +132,9 @@ def pm25_imputation_from_pm10(readings: DataFrame) -> DataFrame:
     the city's other stations in that hour.  Where both exist the estimate
     is their average.
     """
-    s = station_hourly_means(readings).filter(F.col("parameter").isin("pm25", "pm10"))
+    # Negative values are error codes or noise around zero, not concentrations.
+    valid = readings.filter(F.col("value") >= 0)
+    s = station_hourly_means(valid).filter(F.col("parameter").isin("pm25", "pm10"))
     city = (readings.groupBy("location").agg(F.min("city").alias("city"))
             .filter(F.col("city").isNotNull()))
     wide = (s.groupBy("location", "h")

@@ -80,9 +80,9 @@ def time_format(utc) -> F.Column:
     """Shape of a UTC time text: missing, ms_z, s_z, offset or other."""
     d = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
     return (F.when(utc.isNull(), "missing")
-            .when(utc.rlike(rf"^{d}\.\d{{3}}Z$"), "ms_z")
-            .when(utc.rlike(rf"^{d}Z$"), "s_z")
-            .when(utc.rlike(rf"^{d}\.\d{{3}}[+-]\d{{2}}:\d{{2}}$"), "offset")
+            .when(utc.rlike(rf"^{d}\.\d{{3}}Z\z"), "ms_z")
+            .when(utc.rlike(rf"^{d}Z\z"), "s_z")
+            .when(utc.rlike(rf"^{d}\.\d{{3}}[+-]\d{{2}}:\d{{2}}\z"), "offset")
             .otherwise("other"))
 
 
@@ -97,7 +97,7 @@ def local_time_mismatch(readings: DataFrame) -> DataFrame:
     """Readings whose local wall time minus its offset differs from the UTC time."""
     local = F.col("date").getField("local")
     t = epoch_seconds(F.col("date").getField("utc"))
-    shaped = local.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$")
+    shaped = local.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z")
     wall = F.unix_seconds(F.try_to_timestamp(F.concat(F.substring(local, 1, 19), F.lit("+00:00")),
                                              F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
     sign = F.when(F.substring(local, 20, 1) == "-", -1).otherwise(1)

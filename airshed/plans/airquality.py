@@ -147,7 +147,7 @@ FROM (SELECT *, {EPOCH_SQL} AS date_unix FROM readings WHERE {KEPT_POLLUTANTS_SQ
 
 def _truncate_to_band_precision(df: DataFrame) -> DataFrame:
     # Exact decimal arithmetic, so 12.3 truncates to 12.3 and not 12.2.
-    d = F.col("rolling_avg").cast("decimal(38,9)")
+    d = F.col("rolling_avg").cast("decimal(28,9)")
     truncated = (F.when(F.col("parameter") == "pm25", F.floor(d * 10) / 10)
                  .otherwise(F.floor(d))).cast("double")
     return df.withColumn("truncated", truncated)

@@ -128,7 +128,7 @@ def backfill(lines: DataFrame, folder: str, database: str) -> list[str]:
     result = transform_all_files(spark.table(raw))
     staging = f"{folder}/staging"
     names = sinks.write_country_tables(result, folder, database=database, staging=staging)
-    staged = spark.read.parquet(staging).select(*result.columns)
+    staged = spark.read.schema(result.schema).parquet(staging).select(*result.columns)
     sinks.append_combined_table(staged, f"{database}.aqi_combined", f"{folder}/aqi_combined")
     return names
 
