@@ -8,18 +8,17 @@ one threshold a source; documents below it are taken once more than the rest.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airshed.session import work_folder
+from airshed.llm.components import stored
 from airshed.sources.tables import read_table
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3
 LEVEL_BITS = 10  # buckets a source: 1024 on each level
 LEVELS = 4
+BROADCAST_SOURCES = 100_000  # rows of a few numbers and a name; more sources are joined by shuffling
 
 
 def word_count(text: Column) -> Column:
@@ -63,7 +62,8 @@ def mix_thresholds(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     ``sized`` has ``source``, ``size`` and ``place``.  Each document is taken
     ``rounds`` times, and once more if its place is below the threshold.
     """
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    few = sizes.count() <= BROADCAST_SOURCES
     rounds = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
     found = (source_targets(sizes, weights).withColumn("rounds", rounds)
              .withColumn("budget", F.col("target") - F.col("rounds") * F.col("source_size"))
@@ -71,7 +71,7 @@ def mix_thresholds(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     for level in range(1, LEVELS + 1):
         shift = (LEVELS - level) * LEVEL_BITS
         # Only documents in the bucket that the last level left open.
-        f, s = found.alias("f"), sized.alias("s")
+        f, s = (F.broadcast(found) if few else found).alias("f"), sized.alias("s")
         inside = (F.shiftright("s.place", shift + LEVEL_BITS) == F.shiftright("f.threshold", shift + LEVEL_BITS))
         buckets = (s.join(f, F.col("s.source").eqNullSafe(F.col("f.source")) & inside)
                    .groupBy("f.source", "f.budget", F.shiftright("s.place", shift).alias("bucket"))
@@ -89,7 +89,9 @@ def mix_thresholds(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
             found = found.drop("words")
     # The last bucket holds one document: in if that comes nearer to the target.
     nearer = F.coalesce(F.col("words") < 2 * F.col("budget"), F.lit(False)).cast("long")
-    return found.select("source", "source_size", "target", "rounds", (F.col("threshold") + nearer).alias("threshold"))
+    found = found.select("source", "source_size", "target", "rounds", (F.col("threshold") + nearer).alias("threshold"))
+    found = stored(found, "mix-thresholds")
+    return F.broadcast(found) if few else found
 
 
 def with_times(placed: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -102,10 +104,8 @@ def with_times(placed: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def sized_rows(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """``key``, ``source``, ``size`` and ``place`` of every row, kept in the shared work folder."""
-    path = work_folder(docs.sparkSession, "mix-sizes") + "/rows"
-    docs.select(docs[key].alias("key"), docs[source].alias("source"), word_count(docs[text]).alias("size"),
-                place(docs, key, text).alias("place")).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(docs.select(docs[key].alias("key"), docs[source].alias("source"), word_count(docs[text]).alias("size"),
+                              place(docs, key, text).alias("place")), "mix-sizes")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -116,7 +116,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     together.  An empty table stays empty.
     """
     thresholds = mix_thresholds(sized_rows(docs), weights)
-    t = thresholds.select(*(F.col(c).alias(f"mix_{c}") for c in ("source", "rounds", "threshold")))
+    t = thresholds.select(*(F.col(c).alias(f"mix_{c}") for c in ("source", "rounds", "threshold")))  # keeps the hint
     times = F.col("mix_rounds") + (place(docs, "doc_id", "text") < F.col("mix_threshold")).cast("long")
     return (docs.join(t, docs["source"].eqNullSafe(F.col("mix_source")))
             .withColumn("mix_round", F.explode(F.when(times > 0, F.sequence(F.lit(1), times.cast("int")))))
