@@ -53,20 +53,6 @@ def null_safe_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return cond
 
 
-def rolling_mean_single_window(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
-                               time_col: str = "date_unix", value_col: str = "value",
-                               seconds: int = WINDOW_SECONDS, out_col: str = "rolling_avg",
-                               decimals: int = MEAN_DECIMALS) -> DataFrame:
-    """The same mean as ``rolling_mean`` with one range window over the rows.
-
-    One exchange and one sort, but each series is a single window partition,
-    so a hot series lands in one task; meant for inputs whose largest series
-    is known to fit a task.
-    """
-    w = Window.partitionBy(*keys).orderBy(time_col).rangeBetween(-seconds, 0)
-    return df.withColumn(out_col, F.round(F.avg(value_col).over(w), decimals))
-
-
 def rolling_mean(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                  time_col: str = "date_unix", value_col: str = "value",
                  seconds: int = WINDOW_SECONDS, out_col: str = "rolling_avg",
@@ -126,9 +112,9 @@ def rolling_mean(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     return joined.select("_l.*", F.col("_r." + out_col).alias(out_col))
 
 
-def rolling_mean_24h(df: DataFrame) -> DataFrame:
-    """Kept pollutants with ``timestamp_field``, ``date_unix`` and ``rolling_avg``."""
-    return rolling_mean(with_epoch_seconds(filter_pollutants(df)))
+def rolling_mean_24h(df: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
+    """Rows of ``pollutants`` with ``timestamp_field``, ``date_unix`` and ``rolling_avg``."""
+    return rolling_mean(with_epoch_seconds(filter_pollutants(df, pollutants)))
 
 
 def aqi_columns(df: DataFrame, mean_col: str = "rolling_avg") -> DataFrame:

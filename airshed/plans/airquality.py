@@ -83,8 +83,7 @@ FROM readings WHERE parameter IN ('pm25', 'pm10')
 
 
 def _scored_pollutant(spark: SparkSession, data_dir: str, pollutant: str) -> DataFrame:
-    windowed = tf.rolling_mean_24h(tables.readings(spark, data_dir))
-    return tf.aqi_columns(windowed.filter(F.col("parameter") == pollutant))
+    return tf.aqi_columns(tf.rolling_mean_24h(tables.readings(spark, data_dir), [pollutant]))
 
 
 def score_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +144,11 @@ FROM (SELECT *, {EPOCH_SQL} AS date_unix FROM readings WHERE {KEPT_POLLUTANTS_SQ
 """
 
 
+def _particulate_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``aqi_transform`` of the particulate rows; means of other pollutants are never computed."""
+    return tf.aqi_transform(tables.readings(spark, data_dir), pollutants=("pm25", "pm10"))
+
+
 def _truncate_to_band_precision(df: DataFrame) -> DataFrame:
     # Exact decimal arithmetic, so 12.3 truncates to 12.3 and not 12.2.
     d = F.col("rolling_avg").cast("decimal(28,9)")
@@ -155,7 +159,7 @@ def _truncate_to_band_precision(df: DataFrame) -> DataFrame:
 
 def gap_free_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Particulate index of the 24-hour mean truncated to the band precision."""
-    pm = aqi_transform(spark, data_dir).filter(F.col("parameter").isin("pm25", "pm10"))
+    pm = _particulate_transform(spark, data_dir)
     t = _truncate_to_band_precision(pm)
     x = F.col("truncated")
     aqi = (F.when(F.col("parameter") == "pm25", band_interpolate(x, PM25_BANDS))
@@ -178,7 +182,7 @@ FROM t
 
 def aqi_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Particulate GB/NL/FR rows per (country, parameter, band), band 0 = none."""
-    pm = aqi_transform(spark, data_dir).filter(F.col("parameter").isin("pm25", "pm10"))
+    pm = _particulate_transform(spark, data_dir)
     return (pm.groupBy("country", "parameter",
                        particulate_band(F.col("parameter"), F.col("rolling_avg")).alias("band"))
             .agg(F.count(F.lit(1)).alias("rows")))
@@ -225,8 +229,8 @@ FROM ({AQI_SQL}) a GROUP BY country
 
 def latest_aqi_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per GB/NL/FR city and particulate pollutant: the mean and index at the latest time."""
-    pm = (aqi_transform(spark, data_dir)
-          .filter(F.col("parameter").isin("pm25", "pm10") & F.col("date_unix").isNotNull())
+    pm = (_particulate_transform(spark, data_dir)
+          .filter(F.col("date_unix").isNotNull())
           .select("city", "parameter", "date_unix", "rolling_avg",
                   F.coalesce("pm25_aqi", "pm10_aqi").alias("aqi")))
     return latest_per_series(pm)
@@ -257,8 +261,8 @@ FROM m JOIN p ON m.city IS NOT DISTINCT FROM p.city AND m.parameter = p.paramete
 
 def band_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds at which a GB/NL/FR city's particulate band differs from the previous second's."""
-    pm = (aqi_transform(spark, data_dir)
-          .filter(F.col("parameter").isin("pm25", "pm10") & F.col("date_unix").isNotNull())
+    pm = (_particulate_transform(spark, data_dir)
+          .filter(F.col("date_unix").isNotNull())
           .select("city", "parameter", "date_unix",
                   particulate_band(F.col("parameter"), F.col("rolling_avg")).alias("band")))
     return band_changes(pm)
@@ -277,8 +281,8 @@ WHERE previous_band IS NOT NULL AND band <> previous_band
 def city_hourly_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per GB/NL/FR city, particulate pollutant and UTC hour: the 24-hour mean and
     index at the hour's last reading, the history behind ``latest_aqi_per_city``."""
-    pm = (aqi_transform(spark, data_dir)
-          .filter(F.col("parameter").isin("pm25", "pm10") & F.col("date_unix").isNotNull())
+    pm = (_particulate_transform(spark, data_dir)
+          .filter(F.col("date_unix").isNotNull())
           .withColumn("hour", F.timestamp_seconds(F.floor(F.col("date_unix") / 3600) * 3600)))
     return (pm.withColumn("aqi", F.coalesce("pm25_aqi", "pm10_aqi"))
             .groupBy("city", "parameter", "hour")

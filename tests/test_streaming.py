@@ -104,6 +104,22 @@ def test_dedupe_stream_drops_repeated_ids_across_batches_and_restarts(spark, tmp
     assert sorted(r.reading_id for r in out.collect()) == [0, 1, 2]
 
 
+def test_dedupe_stream_keeps_unseen_readings_that_land_days_late(spark, tmp_path):
+    src, w = tmp_path / "in", str(tmp_path)
+    at = lambda ids, time: (_readings(spark, ROWS).filter(F.col("reading_id").isin(ids))
+                            .withColumn("received_at", F.lit(time).cast("timestamp")))
+    late = "2021-10-03 08:00:00"
+    batches = [at([0, 1], "2021-10-06 12:00:00"), at([2, 3], late), at([3, 4], late), at([0, 5], "2021-10-06 12:00:00")]
+    for i, rows in enumerate(batches):
+        rows.coalesce(1).write.parquet(str(src / f"b={i}"))
+    for f in src.rglob("*.parquet"):
+        i = int(f.parent.name[2:])
+        os.utime(f, (1_600_000_000 + i, 1_600_000_000 + i))
+    for _ in range(2):
+        _run(lambda: rs.dedupe_readings_stream(rs.landed_readings_stream(spark, str(src / "*"), 1), w + "/out", w + "/cp"))
+    assert sorted(r.reading_id for r in spark.read.parquet(w + "/out").collect()) == [0, 1, 2, 3, 4, 5]
+
+
 def test_upload_rate_counts_redelivered_events_once(spark, tmp_path):
     from datetime import datetime, timezone
     schema = "event_id long, name string, size_bytes long, time_created timestamp"

@@ -114,3 +114,12 @@ def test_mean_lies_within_frame(edge_rows):
         frame = [x.value for x in rows if x.city == r.city and x.parameter == r.parameter
                  and x.date_unix is not None and r.date_unix - 86400 <= x.date_unix <= r.date_unix]
         assert min(frame) - 1e-6 <= r.rolling_avg <= max(frame) + 1e-6
+
+
+def test_pollutant_filter_reaches_both_scans(spark):
+    from airshed.plans import airquality as aq
+    from conftest import sf_dir
+    for query in (aq.score_pm25, aq.gap_free_aqi, aq.aqi_band_counts, aq.latest_aqi_per_city):
+        plan = query(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line and "parameter" in line]
+        assert len(filters) == 2 and all("pm25" in line and "o3" not in line for line in filters), plan
