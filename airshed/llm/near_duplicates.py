@@ -4,8 +4,9 @@ Equal texts are one node.  Nodes that share a band of their signatures form a
 bucket; each is compared with the bucket's leader only, so a bucket of n nodes
 costs n comparisons at most.  The first leader is the node that shares most
 buckets, which in a group of edited copies is the text they come from.  Then
-the components that a bucket still holds meet through one node each.  A link
-counts if the bags of five-word shingles overlap by 0.8 or more.
+the components that a bucket still holds meet through one node each, and in a
+small bucket all nodes of different components meet.  A link counts if the bags
+of five-word shingles overlap by 0.8 or more.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from airshed.sources.tables import read_table
 
 SIMILARITY = 0.8
 LEADERS = 3  # a node is first compared with those of highest rank
+FEW = 16  # nodes of a bucket that all meet; 15 comparisons a node at most
 BAND_PLACES = 5  # at 0.8 a pair shares one of 25 bands with probability 0.99995
 
 
@@ -90,8 +92,8 @@ def near_duplicate_nodes(rows: DataFrame, least: float = SIMILARITY, turns: int
              .groupBy("node").agg(F.explode(best).alias("l")).select("node", F.col("l.leader").alias("leader")))
     parts = joined_parts(None, similar(pairs, nodes, least))
     for turn in range(1, turns + 1):
-        placed = member.select("node", "bucket").join(parts, "node", "left").select(
-            "node", "bucket", F.coalesce("component", "node").alias("part"),
+        placed = member.join(parts, "node", "left").select(
+            "node", "bucket", "n", F.coalesce("component", "node").alias("part"),
             F.xxhash64(F.lit(turn), "node", "bucket").alias("hash"))
         # One node speaks for each component in a bucket.  It meets the one of the
         # component with most nodes there, and one picked by hash.
@@ -100,7 +102,10 @@ def near_duplicate_nodes(rows: DataFrame, least: float = SIMILARITY, turns: int
         leaders = speaker.groupBy("bucket").agg(
             F.count("*").alias("n"), F.max_by("node", "size").alias("x"), F.max_by("node", "hash").alias("y")).where("n > 1")
         pairs = speaker.join(leaders, "bucket").select("node", F.explode(F.array("x", "y")).alias("leader"))
-        found = similar(pairs.where("node <> leader").distinct(), nodes, least)
+        few = placed.where(F.col("n") <= FEW)
+        other = few.select("bucket", F.col("node").alias("leader"), F.col("part").alias("leader_part"))
+        close = few.join(other, "bucket").where("node < leader and part <> leader_part").select("node", "leader")
+        found = similar(pairs.where("node <> leader").union(close).distinct(), nodes, least)
         parts = joined_parts(parts, found)
     return parts
 

@@ -88,3 +88,17 @@ def test_repeated_ids_and_empty_table(spark):
     docs = make_docs(spark, [(1, "one text here"), (1, "one text here"), (1, "something else"), (None, "no key"), (None, "no key")])
     assert sorted(r.text for r in without_near_duplicates(docs).collect()) == ["no key", "one text here", "something else"]
     assert duplicate_classes(make_docs(spark, [])).count() == 0
+
+
+def test_links_beside_closer_relatives(spark):
+    """Chains: each text is near the next one only, so no single leader is near all."""
+    rng = random.Random(9)
+    rows, want = [], {}
+    for chain in range(12):
+        words = [f"c{rng.random()}" for _ in range(100)]
+        for step in range(5):
+            want[len(rows)] = chain * 5
+            rows.append(" ".join(words))
+            words[20 * step:20 * step + 6] = [f"e{rng.random()}" for _ in range(6)]
+    assert 0.8 <= overlap(bag(rows[0]), bag(rows[1])) and overlap(bag(rows[0]), bag(rows[2])) < 0.8
+    assert {r.doc_id: r.class_id for r in duplicate_classes(make_docs(spark, rows)).collect()} == want
