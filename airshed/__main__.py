@@ -3,9 +3,11 @@
     python -m airshed list
     python -m airshed run aqi_transform /data/airquality /out/aqi [--format parquet]
     python -m airshed sql aqi_transform
+    python -m airshed load /drop/2025-03-10.ndjson /out/aqi [--format orc] [--option compression=zlib]
 
 ``run`` writes the query's rows with Spark (Parquet by default) using the
-active or a new session; ``sql`` prints the query's reference SQL, if any.
+active or a new session; ``sql`` prints the query's reference SQL, if any;
+``load`` appends the air quality rows of one uploaded path to a sink.
 """
 
 from __future__ import annotations
@@ -48,6 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("output")
     r.add_argument("--format", default="parquet")
     r.add_argument("--master", default=None, help="master URL when no session is active")
+    u = sub.add_parser("load", help="append the air quality rows of one uploaded path to a sink")
+    u.add_argument("path")
+    u.add_argument("sink", nargs="?", help="left out for connectors that take no path")
+    u.add_argument("--format", default="parquet")
+    u.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="writer option")
+    u.add_argument("--master", default=None, help="master URL when no session is active")
     s = sub.add_parser("sql", help="print a query's reference SQL")
     s.add_argument("query")
     args = p.parse_args(argv)
@@ -67,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
     from airshed.session import build_session
     spark = SparkSession.getActiveSession() or (
         build_session(args.master) if args.master else SparkSession.builder.getOrCreate())
+    if args.cmd == "load":
+        jobs.load_path(spark, args.path, args.sink, args.format, dict(o.split("=", 1) for o in args.option))
+        return 0
     find_query(args.query)(spark, args.data_dir).write.format(args.format).mode("errorifexists").save(args.output)
     return 0
 

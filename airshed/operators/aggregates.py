@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.aqi import pm10_index, pm25_index
+from airshed.functions.aqi import particulate_index, pm10_index, pm25_index
 from airshed.functions.timeparse import SECONDS_PER_HOUR, day_number, hour_number, utc_day
 from airshed.operators.transform import filter_pollutants, with_epoch_seconds
 
@@ -178,3 +178,42 @@ def daily_max_hourly(readings: DataFrame, pollutant: str) -> DataFrame:
             .select("city", "day", F.col("_m.mean").alias("max_mean"),
                     F.timestamp_seconds(-F.col("_m._neg_h") * SECONDS_PER_HOUR).alias("max_hour"),
                     "hours"))
+
+
+def station_uptime_by_source(readings: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Share of station-hours that each source network reported on each UTC day.
+
+    A station is a (source, location).  All days from ``first_day`` to
+    ``last_day`` are listed, also those on which a network was silent.
+    """
+    t = with_epoch_seconds(filter_pollutants(readings))
+    hour = F.when(F.col("value").isNotNull(), hour_number(F.col("date_unix")))
+    seen = t.select("source_name", "location", hour.alias("h")).distinct()
+    days = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    stations = (seen.select("source_name", "location").distinct().groupBy("source_name")
+                .agg(F.count(F.lit(1)).alias("stations")).withColumn("day", F.explode(days)))
+    hours = (seen.filter(F.col("h").isNotNull())
+             .groupBy(F.col("source_name").alias("_s"), utc_day(F.col("h") * SECONDS_PER_HOUR).alias("_d"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    joined = stations.join(hours, F.col("source_name").eqNullSafe(F.col("_s")) & (F.col("day") == F.col("_d")), "left")
+    reported = F.coalesce("_n", F.lit(0))
+    return joined.select("source_name", "day", "stations", reported.alias("reported_hours"),
+                         (reported / (24 * F.col("stations"))).alias("uptime"))
+
+
+def daily_index_revisions(readings: DataFrame) -> DataFrame:
+    """Particulate mean and index of each city day after every landing that added to it.
+
+    Readings are first summed per landing time, so the running totals go over
+    one row for each file of a day.
+    """
+    t = timed_kept(readings.filter(F.col("parameter").isin(*PARTICULATES)))
+    group = ("city", "parameter", "day")
+    landed = (t.groupBy("city", "parameter", utc_day(F.col("t")).alias("day"), F.col("received_at").alias("known_at"))
+              .agg(F.sum("value").alias("_s"), F.count("value").alias("_c")))
+    w = Window.partitionBy(*group).orderBy("known_at")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    n = F.sum("_c").over(so_far)
+    versions = landed.select(*group, F.row_number().over(w).cast("long").alias("version"), "known_at",
+                             F.when(n > 0, F.round(F.sum("_s").over(so_far) / n, 9)).alias("mean"), n.alias("n"))
+    return versions.withColumn("aqi", particulate_index(F.col("parameter"), F.col("mean")))

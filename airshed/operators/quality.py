@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from airshed.functions.timeparse import epoch_seconds
 from airshed.operators.transform import (POLLUTANTS, filter_pollutants, rolling_mean,
                                          with_epoch_seconds)
+from airshed.sources.countries import strip_space
 
 CONTENT_COLUMNS = (
     "location", "city", "country", "parameter", "value", "unit", "date", "coordinates",
@@ -66,10 +67,14 @@ def rejected_rows(spark, root: str) -> DataFrame:
     return spark.read.parquet(root).filter(F.col("status") == "rejected").drop("status")
 
 
+def spelled_alike(parameter) -> F.Column:
+    """A pollutant code without surrounding space, case and dots."""
+    return F.regexp_replace(F.lower(F.regexp_replace(parameter, r"^\s+|\s+$", "")), r"\.", "")
+
+
 def parameter_spelling_report(readings: DataFrame) -> DataFrame:
     """Parameter texts that name a kept pollutant in another spelling, with row counts."""
-    norm = F.regexp_replace(F.lower(F.regexp_replace(F.col("parameter"), r"^\s+|\s+$", "")),
-                            r"\.", "")
+    norm = spelled_alike(F.col("parameter"))
     g = readings.groupBy("parameter").agg(F.count(F.lit(1)).alias("rows"))
     return (g.withColumn("norm", norm)
             .filter(F.col("norm").isin(*POLLUTANTS) & (F.col("parameter") != F.col("norm")))
@@ -200,3 +205,48 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return g.select(F.col("_k.reading_id").alias("reading_id"),
                     F.col("_k.file_name").alias("file_name"),
                     F.col("_k.received_at").alias("received_at"), *CONTENT_COLUMNS)
+
+
+def measurement_instant(utc) -> F.Column:
+    """The instant of a UTC time text in any of its three valid forms, with milliseconds."""
+    form = time_format(utc)
+    text = (F.when(form == "ms_z", F.concat(F.substring(utc, 1, 23), F.lit("+00:00")))
+            .when(form == "s_z", F.concat(F.substring(utc, 1, 19), F.lit(".000+00:00")))
+            .when(form == "offset", utc))
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
+
+
+def repaired_measurements(readings: DataFrame) -> DataFrame:
+    """Readings with repaired fields and ``reason``, the first thing past repair (NULL if none).
+
+    City names are folded once per distinct text and joined back.
+    """
+    names = readings.select("city").distinct().withColumn("city_key", city_key(F.col("city")))
+    v = F.col("value_ugm3")
+    return (readings.join(names, "city", "left")
+            .withColumn("parameter", spelled_alike(F.col("parameter")))
+            .select("reading_id", "location", "city_key", F.upper(strip_space(F.col("country"))).alias("country"),
+                    "parameter", measurement_instant(F.col("date.utc")).alias("measured_at"),
+                    ugm3_value().alias("value_ugm3"), F.col("coordinates.latitude").alias("latitude"),
+                    F.col("coordinates.longitude").alias("longitude"), "source_name")
+            .withColumn("reason", F.when(~F.coalesce(F.col("parameter").isin(*POLLUTANTS), F.lit(False)), "pollutant")
+                        .when(F.col("measured_at").isNull(), "time")
+                        .when(v.isNull() | F.isnan(v) | (v < 0), "value")))
+
+
+def write_clean_measurements(readings: DataFrame, root: str) -> tuple[str, str]:
+    """Write each distinct measurement once to ``<root>/clean`` and rejects to ``<root>/repaired/status=rejected``.
+
+    All repaired rows are written in one pass over the input; of equal
+    measurements the row with the smallest reading id is kept.
+    """
+    status = F.when(F.col("reason").isNull(), "usable").otherwise("rejected")
+    repaired = repaired_measurements(readings).withColumn("status", status)
+    repaired.write.mode("overwrite").partitionBy("status").parquet(f"{root}/repaired")
+    usable = readings.sparkSession.read.schema(repaired.schema).parquet(f"{root}/repaired").filter("status = 'usable'")
+    content = ("location", "city_key", "country", "parameter", "measured_at", "value_ugm3")
+    first = F.min(F.struct("reading_id", "latitude", "longitude", "source_name")).alias("_k")
+    (usable.groupBy(*content).agg(first)
+     .select("_k.reading_id", *content, "_k.latitude", "_k.longitude", "_k.source_name")
+     .write.mode("overwrite").parquet(f"{root}/clean"))
+    return f"{root}/clean", f"{root}/repaired/status=rejected"

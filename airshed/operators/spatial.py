@@ -14,6 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.aqi import PM25_BANDS
+from airshed.functions.timeparse import utc_day
+from airshed.operators.transform import with_epoch_seconds
 from airshed.session import checkpoint_root
 
 EARTH_RADIUS_KM = 6371.0
@@ -151,3 +154,44 @@ def colocated_station_groups(readings: DataFrame, link_km: float = 1.0) -> DataF
     sizes = st_labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return st_labels.join(sizes, "group_id").select("location", "latitude", "longitude",
                                                     "group_id", "group_size")
+
+
+def pm25_map(readings: DataFrame, reach_km: float = 100.0, cell: float = 0.5) -> DataFrame:
+    """Daily PM2.5 in every grid cell with a station within ``reach_km`` of its centre.
+
+    Stations count by the inverse square of their distance.  Each station
+    finds its cells once, from the rows and columns its reach can touch, and
+    its daily means are then added up by cell.
+    """
+    lat, lon = F.col("coordinates.latitude"), F.col("coordinates.longitude")
+    top = PM25_BANDS[-1][1]
+    station = ["location", "latitude", "longitude"]
+    daily = (with_epoch_seconds(readings.filter(F.col("parameter") == "pm25"))
+             .filter(F.col("date_unix").isNotNull() & F.col("location").isNotNull() & F.col("value").between(0, top)
+                     & lat.between(-90, 90) & lon.between(-180, 180))
+             .groupBy("location", lat.alias("latitude"), lon.alias("longitude"), utc_day(F.col("date_unix")).alias("day"))
+             .agg(F.avg("value").alias("v")))
+    rows, columns = round(180 / cell), round(360 / cell)
+    reach = reach_km / EARTH_RADIUS_KM
+    degrees = math.degrees(reach)
+    # Around a pole the reach crosses every meridian.
+    wide = F.when(F.abs("latitude") + degrees < 90,
+                  F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(reach)) / F.cos(F.radians("latitude")))))).otherwise(180.0)
+    first = F.floor((F.col("longitude") + 180 - wide) / cell) - 1
+    last = F.least(F.floor((F.col("longitude") + 180 + wide) / cell) + 1, first + columns - 1)
+    near = (daily.select(*station).distinct()
+            .withColumn("_row", F.explode(F.sequence(
+                F.greatest(F.floor((F.col("latitude") + 90 - degrees) / cell), F.lit(0)),
+                F.least(F.floor((F.col("latitude") + 90 + degrees) / cell), F.lit(rows - 1)))))
+            .withColumn("_column", F.explode(F.sequence(first, last)))
+            .withColumns({"cell_lat": F.col("_row") * cell - 90, "cell_lon": F.pmod("_column", F.lit(columns)) * cell - 180})
+            .withColumn("d", great_circle_km(F.col("latitude"), F.col("longitude"),
+                                             F.col("cell_lat") + cell / 2, F.col("cell_lon") + cell / 2))
+            .filter(F.col("d") <= reach_km).select(*station, "cell_lat", "cell_lon", "d"))
+    weight = F.when(F.col("d") > 0, 1 / (F.col("d") * F.col("d")))
+    cells = daily.join(near, station).groupBy("cell_lat", "cell_lon", "day").agg(
+        F.count(F.lit(1)).alias("stations"), F.avg(F.when(F.col("d") == 0, F.col("v"))).alias("_here"),
+        (F.sum(F.col("v") * weight) / F.sum(weight)).alias("_around"), F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+    # Rounding must not lead past the values that went in.
+    value = F.greatest("_lo", F.least("_hi", F.coalesce("_here", "_around")))
+    return cells.select("cell_lat", "cell_lon", "day", "stations", value.alias("pm25"))

@@ -18,7 +18,8 @@ from airshed.session import work_folder
 from airshed.sinks import tables as sinks
 from airshed.sources import tables
 from airshed.sources.countries import clean_country_codes
-from airshed.sources.ndjson import MEASUREMENT_FIELDS, parse_lines
+from airshed.operators.uploads import current_uploads
+from airshed.sources.ndjson import MEASUREMENT_FIELDS, SHARED_FIELDS, parse_lines, read_ndjson_lines
 from airshed.streaming.ingest import process_files
 from airshed.plans.sqlparse import PARSED_LINES_SQL
 from airshed.plans.sqltext import AQI_SQL, EPOCH_SQL, KEPT_POLLUTANTS_SQL, pm10_sql, pm25_sql
@@ -109,6 +110,41 @@ def upsert_combined_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_in_order(spark, table, FILE_OUTPUT_COLUMNS)
 
 
+def append_uploads(lines: DataFrame, sink: str | None, fmt: str = "parquet",
+                   options: dict[str, str] | None = None) -> None:
+    """Transform each file of ``(file_path, line_no, line)`` alone and append the rows to a sink.
+
+    ``fmt`` and ``options`` go to Spark's writer as they are, so any connector
+    serves; no catalog table is needed, and one that takes no path gets no
+    ``sink``.  Fields that nobody listed arrive in ``other_fields``.
+    """
+    parsed = parse_lines(lines, ("file_path", "line_no"), keep_others=True)
+    rows = tf.aqi_transform(parsed.select("file_path", "line_no", *SHARED_FIELDS, "other_fields"),
+                            keys=("file_path", "city", "parameter"))
+    writer = rows.select("file_path", "line_no", *SHARED_FIELDS, *ADDED_COLUMNS, "other_fields").write
+    writer.format(fmt).options(**(options or {})).mode("append").save(sink)
+
+
+def load_path(spark: SparkSession, path: str, sink: str | None, fmt: str = "parquet",
+              options: dict[str, str] | None = None) -> None:
+    """``append_uploads`` for the file or files at one path."""
+    lines = read_ndjson_lines(spark, path).withColumnRenamed("file_name", "file_path")
+    append_uploads(lines, sink, fmt, options)
+
+
+def load_uploaded_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the current version of every uploaded file and read the sink back.
+
+    Each file is a set of series of its own, so one job for all of them gives
+    the rows of one run per path.
+    """
+    current = current_uploads(tables.uploads(spark, data_dir)).select(
+        F.concat(F.lit("gs://"), "bucket", F.lit("/"), "name").alias("file_path"), F.col("name").alias("file_name"))
+    sink = f"{work_folder(spark, 'loaded')}/aqi"
+    append_uploads(tables.upload_lines(spark, data_dir).join(current, "file_name"), sink, options={"compression": "zstd"})
+    return spark.read.parquet(sink)
+
+
 def backfill(lines: DataFrame, folder: str, database: str) -> list[str]:
     """Rebuild the per-country tables and the combined table from raw lines.
 

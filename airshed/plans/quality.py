@@ -197,3 +197,29 @@ FROM (SELECT *, {EPOCH_SQL} AS date_unix, CASE
         WHEN unit = 'ppm' AND parameter = 'so2' THEN value * 2620.0 END AS value_ugm3
       FROM readings WHERE {KEPT_POLLUTANTS_SQL}) k
 """
+
+
+def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct measurement once, with repaired spelling, time, unit, city and country."""
+    clean, _ = q.write_clean_measurements(tables.readings(spark, data_dir), work_folder(spark, "clean"))
+    return spark.read.parquet(clean)
+
+
+CLEAN_MEASUREMENTS_SQL = """
+WITH a AS (
+  SELECT reading_id, location, lower(trim(nfc_normalize(city))) AS city_key, upper(trim(country)) AS country, unit, value,
+    replace(lower(regexp_replace(parameter, '^\\s+|\\s+$', '', 'g')), '.', '') AS parameter, struct_extract("date", 'utc') AS u,
+    struct_extract(coordinates, 'latitude') AS latitude, struct_extract(coordinates, 'longitude') AS longitude, source_name
+  FROM readings),
+b AS (SELECT *, CASE
+    WHEN regexp_full_match(u, '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d(\\.\\d{3})?Z') THEN TRY_CAST(u AS TIMESTAMPTZ)
+    WHEN regexp_full_match(u, '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d\\.\\d{3}[+-]\\d\\d:\\d\\d') THEN TRY_CAST(u AS TIMESTAMPTZ)
+    END AS measured_at,
+  CASE WHEN unit IN ('µg/m³', 'μg/m³', 'ug/m3') THEN value WHEN unit = 'ppm' THEN value * CASE parameter
+    WHEN 'no2' THEN 1880 WHEN 'o3' THEN 1963 WHEN 'co' THEN 1145 END END AS value_ugm3 FROM a)
+SELECT min(reading_id) AS reading_id, location, city_key, country, parameter, measured_at, value_ugm3,
+  arg_min(struct_pack(x := latitude), reading_id).x AS latitude, arg_min(struct_pack(x := longitude), reading_id).x AS longitude,
+  arg_min(struct_pack(x := source_name), reading_id).x AS source_name
+FROM b WHERE parameter IN ('o3', 'no2', 'co', 'pm10', 'pm25') AND measured_at IS NOT NULL AND value_ugm3 >= 0
+GROUP BY location, city_key, country, parameter, measured_at, value_ugm3
+"""

@@ -343,3 +343,38 @@ WITH h AS (SELECT city, hour, mean, CAST(hour AT TIME ZONE 'UTC' AS DATE) AS day
 SELECT city, day, max(mean) AS max_mean, arg_min(hour, (-mean, hour)) AS max_hour, count(*) AS hours
 FROM h GROUP BY city, day
 """
+
+
+def station_uptime_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported share of station-hours per source network and day, to see which network drops out."""
+    return agg.station_uptime_by_source(tables.readings(spark, data_dir), "2025-03-10", "2025-04-09")
+
+
+STATION_UPTIME_BY_SOURCE_SQL = f"""
+WITH r AS (SELECT source_name, location, CASE WHEN value IS NOT NULL THEN t // 3600 END AS h
+           FROM (SELECT *, {EPOCH_SQL} AS t FROM readings WHERE {KEPT_POLLUTANTS_SQL}) x),
+s AS (SELECT source_name, count(*) AS stations FROM (SELECT DISTINCT source_name, location FROM r) GROUP BY 1),
+d AS (SELECT CAST(unnest(range(DATE '2025-03-10', DATE '2025-04-10', INTERVAL 1 DAY)) AS DATE) AS day),
+n AS (SELECT source_name, CAST(to_timestamp(h * 3600) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS hours
+      FROM (SELECT DISTINCT * FROM r WHERE h IS NOT NULL) GROUP BY ALL)
+SELECT s.source_name, d.day, stations, coalesce(hours, 0) AS reported_hours, coalesce(hours, 0) / (24 * stations) AS uptime
+FROM s CROSS JOIN d LEFT JOIN n ON n.source_name IS NOT DISTINCT FROM s.source_name AND n.day = d.day
+"""
+
+
+def daily_index_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each city day's particulate mean and index changed as files landed."""
+    return agg.daily_index_revisions(tables.readings(spark, data_dir))
+
+
+DAILY_INDEX_REVISIONS_SQL = f"""
+WITH r AS (SELECT city, parameter, CAST(to_timestamp(t) AT TIME ZONE 'UTC' AS DATE) AS day, received_at, value
+           FROM (SELECT *, {EPOCH_SQL} AS t FROM readings WHERE parameter IN ('pm25', 'pm10')) x WHERE t IS NOT NULL),
+v AS (SELECT DISTINCT city, parameter, day, received_at AS known_at FROM r),
+m AS (SELECT v.city, v.parameter, v.day, v.known_at, round(avg(r.value), 9) AS mean, count(r.value) AS n
+      FROM v JOIN r ON r.city IS NOT DISTINCT FROM v.city AND r.parameter = v.parameter AND r.day = v.day
+        AND r.received_at <= v.known_at GROUP BY ALL)
+SELECT city, parameter, day, row_number() OVER (PARTITION BY city, parameter, day ORDER BY known_at) AS version,
+  known_at, mean, n, CASE parameter WHEN 'pm25' THEN {pm25_sql('mean')} ELSE {pm10_sql('mean')} END AS aqi
+FROM m
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import spatial
+from airshed.plans.sqltext import EPOCH_SQL
 from airshed.sources import tables
 
 
@@ -39,3 +40,25 @@ FROM p GROUP BY location, latitude, longitude
 def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of station positions within one kilometre of each other, through chains."""
     return spatial.colocated_station_groups(tables.readings(spark, data_dir))
+
+
+def pm25_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PM2.5 on a half-degree grid, also where no station stands."""
+    return spatial.pm25_map(tables.readings(spark, data_dir))
+
+
+# Brute force over every cell of the globe.
+PM25_MAP_SQL = f"""
+WITH v AS (SELECT location, latitude, longitude, CAST(to_timestamp(t) AT TIME ZONE 'UTC' AS DATE) AS day, avg(value) AS v
+  FROM (SELECT *, {EPOCH_SQL} AS t, struct_extract(coordinates, 'latitude') AS latitude,
+          struct_extract(coordinates, 'longitude') AS longitude FROM readings WHERE parameter = 'pm25') r
+  WHERE t IS NOT NULL AND location IS NOT NULL AND value BETWEEN 0 AND 999999.9
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL),
+c AS (SELECT a.range / 2 - 90 AS cell_lat, b.range / 2 - 180 AS cell_lon FROM range(360) a CROSS JOIN range(720) b),
+d AS (SELECT *, 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(cell_lat + 0.25 - latitude) / 2), 2)
+          + cos(radians(latitude)) * cos(radians(cell_lat + 0.25)) * pow(sin(radians(cell_lon + 0.25 - longitude) / 2), 2)))) AS d
+      FROM (SELECT DISTINCT location, latitude, longitude FROM v) s CROSS JOIN c)
+SELECT cell_lat, cell_lon, day, count(*) AS stations, CASE WHEN min(d) = 0 THEN avg(v) FILTER (d = 0)
+  ELSE sum(v / (d * d)) / sum(1 / (d * d)) END AS pm25
+FROM v JOIN (SELECT * FROM d WHERE d <= 100) n USING (location, latitude, longitude) GROUP BY cell_lat, cell_lon, day
+"""

@@ -3,7 +3,9 @@
 import math
 
 from airshed.operators import spatial
+from airshed.plans import spatial as plans
 from airshed.sources.tables import READINGS_SCHEMA
+from conftest import assert_same_rows, duck, sf_dir
 
 # Made-up stations: a chain of positions about 0.8 km apart, a duplicate
 # position under two names, and a far, lone station.
@@ -51,3 +53,18 @@ def test_groups_match_union_find(spark):
     got = {(r.location, r.latitude, r.longitude): (r.group_id, r.group_size)
            for r in spatial.colocated_station_groups(_readings(spark)).collect()}
     assert got == want
+
+
+def test_map_equals_every_cell_of_the_globe(spark):
+    assert_same_rows(plans.pm25_map(spark, sf_dir("sf0.001")), duck(sf_dir("sf0.001")), plans.PM25_MAP_SQL)
+
+
+def test_map_across_the_date_line_pole_and_cell_centre(spark):
+    places = [("a", 0.25, 179.9, 10.0), ("b", 89.9, 20.0, 5.0), ("c", 50.25, 7.25, 30.0), ("d", 50.25, 7.5, 90.0)]
+    rows = [(n, "pm25", v, ("2025-03-10T00:00:00.000Z",), (la, lo)) for n, la, lo, v in places]
+    df = spark.createDataFrame(rows, "location string, parameter string, value double, date struct<utc:string>, "
+                                     "coordinates struct<latitude:double,longitude:double>")
+    got = {(r.cell_lat, r.cell_lon): r.pm25 for r in spatial.pm25_map(df).collect()}
+    assert got[0.0, -180.0] == got[0.0, 179.5] == 10
+    assert sum(lat == 89.5 for lat, _ in got) == 720
+    assert got[50.0, 7.0] == 30 and 30 < got[50.0, 7.5] < 90
