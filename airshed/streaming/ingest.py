@@ -44,7 +44,7 @@ def process_files(lines: DataFrame, table: str, table_path: str) -> None:
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         result = aqi_transform(parsed, keys=("file_name", "city", "parameter"))
-        write_by_file(result, table, table_path)
+        write_by_file(result, table, table_path, files=lines)
     finally:
         parsed.unpersist()
 

@@ -43,6 +43,19 @@ def test_write_by_file_replaces_only_rewritten_files(spark, tmp_path):
     assert sorted((r.file_name, r.x) for r in spark.table(t).collect()) == [("a", 1), ("b", 2)]
 
 
+def test_rewritten_file_leaves_no_old_rows(spark, tmp_path):
+    db = _db(spark, tmp_path)
+    t, p = f"{db}.w", str(tmp_path / "w")
+    rows = [("a", 1, "GB"), ("a", 2, "FR"), ("b", 3, "FR"), ("c", 4, "NL")]
+    a = spark.createDataFrame(rows, "file_name string, x int, country string")
+    sinks.write_by_file(a, t, p)
+    sinks.write_by_file(a.filter("x = 1"), t, p)  # file a without FR
+    sinks.write_by_file(a.filter("x < 0"), t, p, files=a.filter("x = 3"))  # file b without any row
+    assert sorted(r.x for r in spark.table(t).collect()) == [1, 4]
+    sinks.write_by_file(a, t, p)
+    assert sorted(r.x for r in spark.table(t).collect()) == [1, 2, 3, 4]
+
+
 def test_append_combined_table_twice(spark, tmp_path):
     db = _db(spark, tmp_path)
     t, p = f"{db}.k", str(tmp_path / "k")
