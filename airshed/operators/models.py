@@ -1,5 +1,6 @@
 """Learned summaries of the hourly series: station profile clusters, a
-next-hour PM2.5 forecast and PM2.5 estimates from PM10 and neighbours.
+next-hour PM2.5 forecast, PM2.5 estimates from PM10 and neighbours, and sensor
+calibration.
 
 Features are built with DataFrame aggregations; models are Spark ML
 estimators, which train with distributed passes over the data.
@@ -16,9 +17,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.timeparse import SECONDS_PER_HOUR
+from airshed.functions.aqi import PM25_BANDS
+from airshed.functions.timeparse import SECONDS_PER_HOUR, hour_number
 from airshed.operators.aggregates import hourly_means
 from airshed.operators.series import station_hourly_means
+from airshed.operators.transform import with_epoch_seconds
 from airshed.session import checkpoint_root
 
 # First hour forecast (UTC); earlier hours train the model.
@@ -158,3 +161,47 @@ def pm25_imputation_from_pm10(readings: DataFrame) -> DataFrame:
                      "pm10", "ratio", "neighbours_pm25", est.alias("pm25_estimate"),
                      method.alias("method"))
             .filter(F.col("pm25_estimate").isNotNull()))
+
+
+def calibrate_sensors(readings: DataFrame, split: datetime = FORECAST_SPLIT) -> DataFrame:
+    """Hourly PM2.5 of research and volunteer sensors, corrected towards their city's official stations.
+
+    Before ``split`` each sensor learns its median ratio to the official mean
+    and the usual level of that mean; a sensor that never had one beside it
+    takes those of all sensors.  The correction is a blend of the scaled
+    reading and the usual level, with the share that errs least before
+    ``split``.  Without any official reading before it, values stay as they are.
+    """
+    checkpoint_root(readings.sparkSession)
+    valid = (with_epoch_seconds(readings.filter((F.col("parameter") == "pm25")
+                                                & F.col("value").between(0, PM25_BANDS[-1][1])))
+             .filter(F.col("date_unix").isNotNull()).withColumn("h", hour_number(F.col("date_unix"))))
+    official = (valid.filter((F.col("source_type") == "government") & F.col("city").isNotNull())
+                .groupBy("city", "h").agg(F.avg("value").alias("reference")))
+    hours = (valid.filter(F.col("source_type").isin("research", "other"))
+             .groupBy("location", "city", "h").agg(F.avg("value").alias("value"))
+             .join(official, ["city", "h"], "left")).checkpoint()
+    split_h = int(split.timestamp()) // SECONDS_PER_HOUR
+    train = hours.filter((F.col("h") < split_h) & F.col("reference").isNotNull())
+    ratio = F.percentile_approx(F.when(F.col("value") > 0, F.col("reference") / F.col("value")), 0.5)
+    usual = F.percentile_approx("reference", 0.5)
+    overall = train.agg(ratio.alias("ratio"), usual.alias("usual"), F.percentile_approx("reference", 0.99).alias("top")).first()
+    later = hours.filter(F.col("h") >= split_h)
+    if overall.usual is None:
+        corrected = later.withColumn("corrected", F.col("value"))
+    else:
+        own = train.groupBy(F.col("location").alias("_l"), F.col("city").alias("_c")).agg(ratio.alias("ratio"), usual.alias("usual"))
+        scale = F.coalesce("ratio", F.lit(1.0 if overall.ratio is None else overall.ratio))
+        level = F.least(F.col("value") * scale, F.lit(overall.top))
+        base = F.coalesce("usual", F.lit(overall.usual))
+
+        def blended(rows: DataFrame, share) -> DataFrame:
+            same = F.col("location").eqNullSafe(F.col("_l")) & (F.col("city") == F.col("_c"))
+            return rows.join(own, same, "left").withColumn("corrected", share * level + (1 - share) * base)
+
+        shares = (0.0, 0.25, 0.5, 0.75, 1.0)
+        tried = blended(train.withColumn("share", F.explode(F.array(*map(F.lit, shares)))), F.col("share"))
+        best = tried.groupBy("share").agg(F.avg(F.abs(F.col("corrected") - F.col("reference"))).alias("e")).orderBy("e", F.desc("share")).first()
+        corrected = blended(later, F.lit(best.share))
+    return corrected.select("location", "city", F.timestamp_seconds(F.col("h") * SECONDS_PER_HOUR).alias("hour"),
+                            "value", "reference", "corrected")

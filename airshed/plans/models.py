@@ -21,3 +21,8 @@ def pm25_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def pm25_imputation_from_pm10(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 estimates at station hours with PM10 but no PM2.5."""
     return models.pm25_imputation_from_pm10(tables.readings(spark, data_dir))
+
+
+def calibrate_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research and volunteer sensors corrected against their city's official stations, from April 2025 on."""
+    return models.calibrate_sensors(tables.readings(spark, data_dir))
