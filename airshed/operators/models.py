@@ -29,21 +29,22 @@ FORECAST_SPLIT = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
 def station_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
-    """Cluster stations by their mean PM2.5 at each UTC hour of day.
+    """Cluster stations by their usual PM2.5 at each UTC hour of day.
 
-    Hours a station never reported take its overall mean; profiles are
-    scaled to unit variance before k-means so shape and level both count.
+    Profiles are medians on a log scale, so a few spikes don't decide the
+    groups.  Hours a station never reported take its overall median; profiles
+    are scaled to unit variance before k-means so shape and level both count.
     """
     valid = readings.filter(F.col("value") >= 0)
     s = station_hourly_means(valid).filter(F.col("parameter") == "pm25")
     hod = F.pmod(F.col("h"), F.lit(24)).cast("int")
-    prof = s.withColumn("_hod", hod).groupBy("location").pivot("_hod", list(range(24))).agg(F.avg("v"))
-    overall = s.groupBy("location").agg(F.avg("v").alias("mean_pm25"),
+    prof = s.withColumn("_hod", hod).groupBy("location").pivot("_hod", list(range(24))).agg(F.percentile_approx("v", 0.5))
+    overall = s.groupBy("location").agg(F.avg("v").alias("mean_pm25"), F.percentile_approx("v", 0.5).alias("_usual"),
                                         F.countDistinct(hod).alias("hours_covered"))
     p = prof.join(overall, "location")
     cols = [str(i) for i in range(24)]
     filled = p.select("location", "mean_pm25", "hours_covered",
-                      *[F.coalesce(F.col(f"`{c}`"), F.col("mean_pm25")).alias(f"h{c}") for c in cols])
+                      *[F.log1p(F.coalesce(F.col(f"`{c}`"), F.col("_usual"))).alias(f"h{c}") for c in cols])
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=[f"h{c}" for c in cols], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),

@@ -28,6 +28,8 @@ def test_clusters_cover_every_pm25_station(spark):
     c = models.station_profile_clusters(spark, d).collect()
     assert c and len({r.location for r in c}) == len(c)
     assert all(0 <= r.cluster < 4 for r in c)
+    largest = max(sum(r.cluster == k for r in c) for k in range(4))
+    assert largest < 0.8 * len(c)  # spikes and error codes don't leave all others in one group
 
 
 def test_imputation_only_fills_missing_pm25(spark):
