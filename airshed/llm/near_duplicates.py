@@ -5,8 +5,10 @@ bucket; each is compared with the bucket's leader only, so a bucket of n nodes
 costs n comparisons at most.  The first leader is the node that shares most
 buckets, which in a group of edited copies is the text they come from.  Then
 the components that a bucket still holds meet through one node each, and in a
-small bucket all nodes of different components meet.  A link counts if the bags
-of five-word shingles overlap by 0.8 or more.
+small bucket all nodes of different components meet.  In larger buckets, nodes
+of different components meet if their rarest shingles leave room for a link, so
+none is missed.  A link counts if the bags of five-word shingles overlap by 0.8
+or more.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from airshed.sources.tables import read_table
 SIMILARITY = 0.8
 LEADERS = 3  # a node is first compared with those of highest rank
 FEW = 16  # nodes of a bucket that all meet; 15 comparisons a node at most
+COUNTERS = 1 << 20  # shingles are counted by hash, so that the counts have a fixed size
 BAND_PLACES = 5  # at 0.8 a pair shares one of 25 bands with probability 0.99995
 
 
@@ -107,7 +110,54 @@ def near_duplicate_nodes(rows: DataFrame, least: float = SIMILARITY, turns: int
         close = few.join(other, "bucket").where("node < leader and part <> leader_part").select("node", "leader")
         found = similar(pairs.where("node <> leader").union(close).distinct(), nodes, least)
         parts = joined_parts(parts, found)
-    return parts
+    placed = member.where(F.col("n") > FEW).join(parts, "node", "left").select(
+        "node", "bucket", F.coalesce("component", "node").alias("part"))
+    mixed_buckets = placed.groupBy("bucket").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
+    apart = placed.join(mixed_buckets, "bucket").select("node", "part").distinct()
+    return joined_parts(parts, similar(possible_links(stored(nodes.join(apart, "node"), "apart"), least), nodes, least))
+
+
+def possible_links(apart: DataFrame, least: float) -> DataFrame:
+    """Pairs ``node, leader`` of different parts, among them all whose bags overlap by ``least``.
+
+    ``apart`` has ``node``, ``bag`` and ``part``.  With all bags in one order,
+    rare values first, the first value that two bags share bounds what they
+    can share at most: the rest of either bag.
+    """
+    def count(batches):
+        held = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            held += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4") % COUNTERS, minlength=COUNTERS)
+        slot = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(slot), pa.array(held[slot])], ["slot", "n"])
+
+    counts = apart.select("bag").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(COUNTERS, np.int64)
+    often[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    often = apart.sparkSession.sparkContext.broadcast(often)
+
+    def begin(batches):
+        for batch in batches:
+            values = [np.frombuffer(bag, "<u4") for bag in batch.column(2).to_pylist()]
+            sizes = np.array([len(v) for v in values], np.int64)
+            # A bag that shares none of these has too few values left.
+            first = sizes - np.ceil(least * sizes - 1e-6).astype(np.int64) + 1
+            values = [v[np.lexsort((v, often.value[v % COUNTERS]))[:k]] for v, k in zip(values, first)]
+            sent = np.array([len(v) for v in values], np.int64)
+            row = np.repeat(np.arange(len(values)), sent)
+            left = sizes[row] - np.arange(len(row)) + np.repeat(np.cumsum(sent) - sent, sent)
+            yield pa.record_batch([pa.array(np.concatenate([*values, np.zeros(0, "<u4")]).astype(np.int64)),
+                                   batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                                   pa.array(sizes[row]), pa.array(left)], ["value", "node", "part", "size", "left"])
+
+    begun = stored(apart.select("node", "part", "bag").mapInArrow(
+        begin, "value long, node long, part long, size long, left long"), "rare_values")
+    across = begun.groupBy("value").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("value")
+    begun = begun.join(across, "value")
+    other = begun.select("value", *(F.col(c).alias(f"other_{c}") for c in ("node", "part", "size", "left")))
+    enough = F.least("left", "other_left") >= (F.col("size") + F.col("other_size")) * (least / (1 + least)) - 1e-6
+    return begun.join(other, "value").where("part <> other_part and node < other_node").where(enough).select(
+        "node", F.col("other_node").alias("leader")).distinct()
 
 
 def joined_parts(parts: DataFrame | None, links: DataFrame) -> DataFrame:

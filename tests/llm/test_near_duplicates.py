@@ -102,3 +102,20 @@ def test_links_beside_closer_relatives(spark):
             words[20 * step:20 * step + 6] = [f"e{rng.random()}" for _ in range(6)]
     assert 0.8 <= overlap(bag(rows[0]), bag(rows[1])) and overlap(bag(rows[0]), bag(rows[2])) < 0.8
     assert {r.doc_id: r.class_id for r in duplicate_classes(make_docs(spark, rows)).collect()} == want
+
+
+def test_groups_that_share_only_large_buckets(spark):
+    """Copies of one form with two of its 20 fields filled in anew: near the one other copy with the same two only."""
+    rng = random.Random(12)
+    form, rows, want = [f"f{rng.random()}" for _ in range(304)], [], {}
+    for pair in rng.sample([(a, b) for a in range(20) for b in range(a)], 120):
+        first = len(rows)
+        for copy in range(2):
+            want[len(rows)] = first
+            words = list(form)
+            for field in pair:
+                words[15 * field + 4:15 * field + 15] = [f"e{rng.random()}" for _ in range(11)]
+            rows.append(" ".join(words))
+    bags = [bag(t) for t in rows]
+    assert all((overlap(bags[i], bags[j]) >= 0.8) == (want[i] == want[j]) for i in range(0, len(rows), 40) for j in range(len(rows)))
+    assert {r.doc_id: r.class_id for r in duplicate_classes(make_docs(spark, rows)).collect()} == want
