@@ -2,8 +2,8 @@
 
 Every document is cut into passages, each a query to an index of the benchmark
 items.  Of all items retrieved, the words that the document holds in runs of
-five or more in a row around that passage are counted, for the question (the
-item's first line) and the answer (the rest) alike.
+five or more in a row around one of these passages are counted, for the question
+(the item's first line) and the answer (the rest) alike.
 """
 
 from __future__ import annotations
@@ -58,19 +58,25 @@ class BenchmarkMatcher:
         n = max(1, len(known))
         pair = np.unique((passage * n + term)[term >= 0])
         hit, piece, score = self.index.search(pair // n, pair % n, LEAST_SCORE)
-        best: dict[tuple[int, int], tuple[float, int]] = {}
+        found: dict[tuple[int, int], list[tuple[int, float]]] = {}
         number = np.searchsorted(before, hit, side="right") - 1
         for i, p, start, s in zip(number.tolist(), piece.tolist(), ((hit - before[number]) * PASSAGE_WORDS).tolist(), score.tolist()):
-            key = i, self.owner[p]
-            best[key] = max((s, start), best.get(key, (0.0, 0)))
+            found.setdefault((i, self.owner[p]), []).append((start, s))
         out = []
-        for (i, item), (s, start) in sorted(best.items()):
+        for (i, item), passages in sorted(found.items()):
             words, q = self.words[item], self.question[item]
-            # An item that reaches into the passage lies in here.
-            held = self.held(words, lists[i][max(0, start - len(words)):start + PASSAGE_WORDS + len(words)])
+            spans: list[list[int]] = []
+            for start, _ in sorted(passages):
+                # An item that reaches into the passage lies in here.
+                a, b = max(0, start - len(words)), start + PASSAGE_WORDS + len(words)
+                if spans and a <= spans[-1][1]:
+                    spans[-1][1] = b
+                else:
+                    spans.append([a, b])
+            held = max((self.held(words, lists[i][a:b]) for a, b in spans), key=np.mean)
             if held.mean() >= OVERLAP:
                 answer = held[q:].mean() if len(held) > q else held.mean()
-                out.append((i, self.ids[item], s, float(held.mean()), float(held[:q].mean()), float(answer)))
+                out.append((i, self.ids[item], max(s for _, s in passages), float(held.mean()), float(held[:q].mean()), float(answer)))
         return out
 
     def held(self, words: list[str], text: list[str]) -> np.ndarray:

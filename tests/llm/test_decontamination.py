@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from airshed.llm.benchmark_index import BenchmarkIndex
-from airshed.llm.decontamination import find_benchmark_items, without_benchmark_items
+from airshed.llm.decontamination import BenchmarkMatcher, find_benchmark_items, without_benchmark_items
 from made_rows import make_docs
 
 
@@ -44,3 +44,14 @@ def test_planted_items(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [0, 4, 5, 6]
     assert find_benchmark_items(make_docs(spark, []), bench).count() == 0
     assert without_benchmark_items(docs, bench.limit(0)).count() == len(rows)
+
+
+def test_whole_copy_across_a_border_beside_a_partial_one():
+    item = [f"q{i}" for i in range(40)]
+    matcher = BenchmarkMatcher([(1, " ".join(item)), (2, "some other item")])
+    rest = [f"r{i}" for i in range(900)]
+    partial = item[:30] + rest[:98]
+    whole = rest[98:98 + 364] + item + rest[500:]  # 20 words on either side of the border at 512
+    assert matcher.find([" ".join(partial)]) == []
+    (_, found, _, overlap, *_), = matcher.find([" ".join(partial + whole)])
+    assert (found, overlap) == (1, 1)
