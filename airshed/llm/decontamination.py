@@ -1,8 +1,8 @@
 """Finds documents that hold benchmark items.
 
 Every document is cut into passages, each a query to an index of the benchmark
-items.  Of all items retrieved, the words that the document holds in runs of
-five or more in a row around one of these passages are counted, for the question
+items.  Of all items retrieved, the words that the document holds around one of
+these passages are counted, in order or in runs of five or more, for the question
 (the item's first line) and the answer (the rest) alike.
 """
 
@@ -73,12 +73,41 @@ class BenchmarkMatcher:
                     spans[-1][1] = b
                 else:
                     spans.append([a, b])
-            held = max((self.held(words, lists[i][a:b]) for a, b in spans), key=np.mean)
-            if held.mean() >= OVERLAP:
-                answer = held[q:].mean() if len(held) > q else held.mean()
-                out.append((i, self.ids[item], max(s for _, s in passages), float(held.mean()), float(held[:q].mean()), float(answer)))
+            overlap, *parts = max(self.shares(words, q, lists[i][a:b]) for a, b in spans)
+            if overlap >= OVERLAP:
+                out.append((i, self.ids[item], max(s for _, s in passages), overlap, *parts))
         return out
 
+    def shares(self, words: list[str], q: int, text: list[str]) -> tuple[float, float, float]:
+        """Shares of an item, its question (the first ``q`` words) and its answer that the text has."""
+        held = self.held(words, text)
+        n, found = len(words), (int(held.sum()), int(held[:q].sum()))
+        known = set(text)
+        if RUN_WORDS <= n > found[0] and sum(w in known for w in words) >= OVERLAP * n:
+            found = max(found, self.aligned(words, q, text))
+        return found[0] / n, found[1] / q, (found[0] - found[1]) / (n - q) if n > q else found[0] / n
+
+    def aligned(self, words: list[str], q: int, text: list[str]) -> tuple[int, int]:
+        """How many words of an item, and of its question, the text has in order.
+
+        Changed and missing words cost nothing, an extra word in the text as much
+        as a match gains, and going on elsewhere in the text as much as a run.
+        """
+        code = {w: k for k, w in enumerate(words)}
+        there = np.array([code.get(w, -1) for w in text], np.int64)
+        # One number holds the score, then the words found, then those of the question.
+        bits = len(words).bit_length()
+        point = 1 << 2 * bits
+        extra = np.arange(len(text) + 1) * point
+        best = np.zeros(len(text) + 1, np.int64)  # by the number of text words passed
+        for k, word in enumerate(words):
+            on = best[:-1] + (there == code[word]) * (point + (1 << bits) + (k < q))
+            best[1:] = np.maximum(best[1:], on)
+            best = np.maximum.accumulate(best + extra) - extra
+            best = np.maximum(best, best.max() - RUN_WORDS * point)
+        top = int(best.max()) % point
+        return top >> bits, top % (1 << bits)
+
     def held(self, words: list[str], text: list[str]) -> np.ndarray:
         """Which words of an item lie in a run that the text has; an item shorter than a run must be there whole."""
         size = min(RUN_WORDS, len(words))
@@ -103,7 +132,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark item that a document holds; clean documents have none.
 
     ``doc_id``, ``item_id``, ``score`` (best share of the item's own score in
-    one passage), ``overlap`` (share of its words in common runs),
+    one passage), ``overlap`` (share of its words found there),
     ``question_overlap`` and ``answer_overlap``.  Null and empty texts match nothing.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -55,3 +55,17 @@ def test_whole_copy_across_a_border_beside_a_partial_one():
     assert matcher.find([" ".join(partial)]) == []
     (_, found, _, overlap, *_), = matcher.find([" ".join(partial + whole)])
     assert (found, overlap) == (1, 1)
+
+
+def test_changed_words_near_the_ends():
+    item = [f"q{i}" for i in range(25)]
+    matcher = BenchmarkMatcher([(1, " ".join(item[:12]) + "\n" + " ".join(item[12:])), (2, "some other item")])
+    rest = [f"r{i}" for i in range(60)]
+    def overlaps(words): return [h[3:] for h in matcher.find([" ".join(rest[:30] + words + rest[30:])])]
+    def changed(*places): return ["new" if i in places else w for i, w in enumerate(item)]
+    assert overlaps(changed(4, 20)) == [(23 / 25, 11 / 12, 12 / 13)]
+    assert overlaps(changed(4, 9, 14, 19, 24)) == [(20 / 25, 10 / 12, 10 / 13)]
+    assert overlaps(changed(1, 4, 9, 14, 19, 24)) == []
+    assert overlaps(item[:3] + ["more"] + item[3:]) == [(1, 1, 1)]
+    assert overlaps(changed(4)[:12] + rest[:20] + changed(14)[12:]) == [(23 / 25, 11 / 12, 12 / 13)]
+    assert overlaps(item[::-1]) == []
