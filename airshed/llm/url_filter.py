@@ -57,9 +57,18 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The training table: ``host``, ``path`` and ``label`` (1: unwanted)."""
-    rows = [(*place.format(word, 17 * n % 997).partition("/"), label)
-            for label, words in ((1, UNWANTED), (0, ORDINARY)) for word in words for n, place in enumerate(PLACES, 3)]
+    """The training table: ``host``, ``path`` and ``label`` (1: unwanted).
+
+    Each word stands in hosts with a plain path, and in paths on ordinary hosts,
+    which say nothing of the label there.
+    """
+    rows = []
+    for label, words in ((1, UNWANTED), (0, ORDINARY)):
+        for k, word in enumerate(words):
+            for n, place in enumerate(PLACES, 3):
+                host = ORDINARY[(k + 7 * n) % len(ORDINARY)]
+                rows += [(*place.format(*names).partition("/"), label) for names in (
+                    (word, 17 * n % 997), (host, word), (host, f"{word}/{17 * n % 997}"))]
     return spark.createDataFrame([(host, slash + path, float(label)) for host, slash, path, label in rows],
                                  "host string, path string, label double")
 

@@ -26,3 +26,13 @@ def test_parts_rules_and_classifier(spark):
         assert (got[i].host, got[i].path, got[i].rule) == (host, path, rule)
         assert got[i].verdict == verdict if verdict else got[i].verdict in ("allow", "block")
     assert [got[i + len(CASES)].verdict for i in range(4)] == ["block", "block", "allow", "allow"]
+
+
+def test_paths_decide_on_the_same_host(spark):
+    paths = {"online-casino/free-bets": "block", "en/poker-night": "block", "cheap-viagra.html": "block",
+             "garden/recipes": "allow", "en/history-museum": "allow", "en/51": "allow", "": "allow"}
+    urls = [(f"https://{host}/{path}", verdict) for host in ("www.library.example.org", "city-museum.example.com")
+            for path, verdict in paths.items()]
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in filter_urls(pages, fit_url_classifier(labelled_urls(spark))).collect()}
+    assert [(u, got[i]) for i, (u, _) in enumerate(urls)] == urls
