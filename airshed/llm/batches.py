@@ -13,9 +13,13 @@ TEXT_BYTES = 4 << 20
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: int = 1,
              most: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts hold about ``most`` bytes; a longer text stands alone."""
+    """The same rows in batches whose texts hold about ``most`` bytes; a longer text stands alone.
+
+    For a column of lists, ``most`` counts their elements.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.cast(pc.binary_length(batch.column(column)), pa.int64()), 0)
+        length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+        sizes = pc.fill_null(pc.cast(length(batch.column(column)), pa.int64()), 0)
         group = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
