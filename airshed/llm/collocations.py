@@ -32,7 +32,7 @@ for mark in b".,;:!?\x0a\x0b\x0c\x0d":
     BYTES[mark] = 0xFF
 BYTES = bytes(BYTES)
 
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 RANGE_WORDS = 1 << 21  # words of the corpus for each range of quotients
 NUMBER_BUCKETS = 1024
 
@@ -100,32 +100,28 @@ def frequent_words(words: DataFrame, least: int) -> DataFrame:
             .select(((place - 1) * NUMBER_BUCKETS + F.col("bucket") + 1).alias("id"), "lang", "word", "f"))
 
 
-def count_phrases(blocks: DataFrame, width: int, ranges: int, least: int) -> DataFrame:
+def count_phrases(blocks: DataFrame, ids: DataFrame, width: int, ranges: int, least: int) -> DataFrame:
     """Word numbers ``a``, ``b``, ``c`` (0: none) and count ``f`` of the phrases that occur ``least`` times.
 
-    ``blocks`` holds ``numbers`` and ``ids``, the corpus number of some of the
-    block's words.  ``ranges`` is a power of two up to ``2**width``.
+    ``blocks`` holds the ``numbers`` of each ``block``, ``ids`` the corpus ``id`` of
+    a ``number`` in a block (``in_block``).  ``ranges`` is a power of two up to ``2**width``.
     """
     size = (1 << width) // ranges
 
-    def count(batches):
-        for batch in batches:
-            for numbers, ids in zip(batch.column(0), batch.column(1)):
-                numbers, pairs = np.frombuffer(numbers.as_buffer(), "<i4"), ids.values.flatten()
-                known = np.zeros(int(numbers.max()) + 1, np.uint64)
-                known[pairs[0].to_numpy()] = pairs[1].to_numpy()
-                x = np.concatenate([known[numbers], np.zeros(1, np.uint64)])
-                two = np.flatnonzero((x[:-1] > 0) & (x[1:] > 0))
-                three = two[x[np.minimum(two + 2, len(x) - 1)] > 0]
-                third = np.concatenate([np.zeros(len(two), np.uint64), x[three + 2]])
-                at = np.concatenate([two, three])
-                entries = added(*split(x[at], x[at + 1], third, width), np.ones(len(at), np.int64), width)
-                cuts = np.searchsorted(entries[0], np.arange(0, ranges + 1, dtype=np.uint64) * np.uint64(size))
-                for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-                    if b > a:
-                        packed = pack(*(e[a:b] for e in entries), i * size, size, width)
-                        yield pa.record_batch([pa.array([i], pa.int32()), pa.array([packed], pa.binary())],
-                                              ["part", "filter"])
+    def count(texts, known):
+        numbers = np.frombuffer(texts.column("numbers")[0].as_buffer(), "<i4") if len(texts) else np.zeros(1, "<i4")
+        word = np.zeros(int(numbers.max()) + 1, np.uint64)
+        word[known.column("number").to_numpy()] = known.column("id").to_numpy()
+        x = np.append(word[numbers], np.zeros(1, np.uint64))
+        two = np.flatnonzero((x[:-1] > 0) & (x[1:] > 0))
+        three = two[x[two + 2] > 0]
+        third = np.concatenate([np.zeros(len(two), np.uint64), x[three + 2]])
+        at = np.concatenate([two, three])
+        entries = added(*split(x[at], x[at + 1], third, width), np.ones(len(at), np.int64), width)
+        cuts = np.searchsorted(entries[0], np.arange(0, ranges + 1, dtype=np.uint64) * np.uint64(size)).tolist()
+        filled = [i for i in range(ranges) if cuts[i + 1] > cuts[i]]
+        packed = [pack(*(e[cuts[i]:cuts[i + 1]] for e in entries), i * size, size, width) for i in filled]
+        return pa.table([pa.array(filled, pa.int32()), pa.array(packed, pa.binary())], ["part", "filter"])
 
     def total(table):
         quotient, rest, n = merge(table.column("filter").to_pylist(), width)
@@ -133,7 +129,7 @@ def count_phrases(blocks: DataFrame, width: int, ranges: int, least: int) -> Dat
         words = joined(quotient[often], rest[often], width)
         return pa.table([*(pa.array(w.astype(np.int64)) for w in words), pa.array(n[often])], ["a", "b", "c", "f"])
 
-    filters = blocks.select("numbers", "ids").mapInArrow(count, "part int, filter binary")
+    filters = blocks.groupBy("block").cogroup(ids.groupBy("in_block")).applyInArrow(count, "part int, filter binary")
     return filters.groupBy("part").applyInArrow(total, "a long, b long, c long, f long")
 
 
@@ -194,10 +190,9 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     n_words, last = sizes.agg(F.sum("n")).first()[0] or 0, words.agg(F.max("id")).first()[0] or 0
     ranges = 1 << (n_words // RANGE_WORDS).bit_length()
     width = max(int(last).bit_length(), ranges.bit_length())
-    ids = (all_words.join(words, ["lang", "word"]).groupBy("block")
-           .agg(F.collect_list(F.struct("number", "id")).alias("ids")))
-    blocks = numbered.where("numbers is not null").select("block", "numbers").join(ids, "block")
-    phrases = stored(count_phrases(blocks, width, ranges, least), "phrases")
+    blocks = numbered.where("numbers is not null").select("block", "numbers")
+    ids = all_words.join(words, ["lang", "word"]).select(F.col("block").alias("in_block"), "number", "id")
+    phrases = stored(count_phrases(blocks, ids, width, ranges, least), "phrases")
     return score_phrases(phrases, words, sizes, covered, kept)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import groupby, pairwise
 from string import punctuation
@@ -20,6 +20,7 @@ from string import punctuation
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -29,12 +30,35 @@ from airshed.sources.tables import read_table
 
 SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÿ"
-CACHED_BYTES = 128 << 20  # for each kept part, PART_BYTES and twice its characters
+NEVER = -np.inf  # the score of two symbols that don't merge
+CACHED_BYTES = 192 << 20  # for each kept part, PART_BYTES and twice its characters
 PART_BYTES = 250
 ID_COUNT = 1 << 20  # ids decoded at a time
 LONG_PART = 64  # longer parts hardly repeat and are not kept
 
 
+class PartCache(dict):
+    """Ids of parts (4 bytes each) by text; a missing part is encoded, and kept if it is short.
+
+    When half of the room is taken, parts not used since the last time go.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode, self.room, self.older = encode, CACHED_BYTES // 2, {}
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part) or np.array(self.encode(part), "<i4").tobytes()
+        if len(part) <= LONG_PART:
+            self.room -= PART_BYTES + 2 * len(part)
+            if self.room < 0:
+                self.older = dict(self)
+                self.clear()
+                self.room = CACHED_BYTES // 2
+            self[part] = ids
+        return ids
+
+
 class MergeEncoder:
     """Encodes and decodes with one SentencePiece BPE model file.
 
@@ -71,6 +95,7 @@ class MergeEncoder:
         self.end_id = model.eos_id()
         self.silent = {i for i, raw in enumerate(self.surface) if not raw}
         self.spaced = {i for p, i in self.number.items() if p[0] == SPACE}
+        self.characters = {p for p in self.number if len(p) == 1}
         self.tokens = ahocorasick.Automaton()
         for piece in self.number:
             self.tokens.add_word(piece, piece)
@@ -79,18 +104,20 @@ class MergeEncoder:
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.number), None)
                         for p in self.number}
         self.fitting: dict[tuple[str, str], bool] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.room = CACHED_BYTES
+        self.parts = PartCache(self.part)
 
     def merged(self, text: str) -> list[str]:
         """The text's symbols after all merges, best score first, then from the left."""
-        symbols = list(text)
-        while len(symbols) > 1:
-            scored = [(self.score.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(pairwise(symbols))]
-            best, at = max(scored)
-            if best == -np.inf:
-                break
-            symbols[-at:2 - at] = [symbols[-at] + symbols[1 - at]]
+        symbols, score = list(text), self.score.get
+        scores = [score(a + b, NEVER) for a, b in pairwise(symbols)]
+        while scores and (best := max(scores)) > NEVER:
+            at = scores.index(best)
+            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(symbols[at - 1] + symbols[at], NEVER)
+            if at < len(scores):
+                scores[at] = score(symbols[at] + symbols[at + 1], NEVER)
         return symbols
 
     def fits(self, before: str, token: str) -> bool:
@@ -124,6 +151,8 @@ class MergeEncoder:
 
     def part(self, part: str) -> list[int]:
         """Ids of one part; characters outside the vocabulary become byte tokens."""
+        if self.characters.issuperset(part):
+            return [self.number[t] for t in self.backtrack(part)]
         ids, start = [], 0
         for i, char in enumerate(part):
             if char not in self.number:
@@ -132,23 +161,10 @@ class MergeEncoder:
                 start = i + 1
         return ids + [self.number[t] for t in self.backtrack(part[start:])]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without begin or end id."""
-        if not text:
-            return []
-        out = []
-        for part in self.cut(SPACE + text.replace(" ", SPACE)):
-            ids = self.parts.get(part)
-            if ids is None:
-                ids = self.part(part)
-                if len(part) <= LONG_PART:
-                    self.room -= PART_BYTES + 2 * len(part)
-                    if self.room < 0:
-                        self.parts.clear()
-                        self.room = CACHED_BYTES
-                    self.parts[part] = ids
-            out += ids
-        return out
+        parts = self.cut(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), "<i4")
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ids; a byte that belongs to no character becomes U+FFFD."""
@@ -157,11 +173,11 @@ class MergeEncoder:
         else:
             stretches = [ids]
         first = next((s[0] for s in stretches if s), None)
-        text = "".join(self.characters(b"".join(map(self.surface.__getitem__, s))) for s in stretches)
+        text = "".join(self.read(b"".join(map(self.surface.__getitem__, s))) for s in stretches)
         return text[1:] if first in self.spaced else text
 
     @staticmethod
-    def characters(raw: bytes) -> str:
+    def read(raw: bytes) -> str:
         try:
             return raw.decode()
         except UnicodeDecodeError:
@@ -187,8 +203,10 @@ def encode_texts(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
     def encode(batches):
         encoder = merge_encoder(model)
         for batch in by_bytes(batches):
-            ids = [[*encoder.encode(t), encoder.end_id] for t in texts(batch)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["key", "ids"])
+            ids = [np.append(encoder.encode(t), np.int32(encoder.end_id)) for t in texts(batch)]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
+                                  ["key", "ids"])
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(encode, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
@@ -205,7 +223,9 @@ def decode_ids(rows: DataFrame, model: str, ids: str = "ids", text: str = "text"
     def decode(batches):
         decoder = merge_encoder(model)
         for batch in by_bytes(batches, at, ID_COUNT):
-            found = [decoder.decode(i or []) for i in batch.column(at).to_pylist()]
+            sizes = pc.fill_null(pc.list_value_length(batch.column(at)), 0)
+            each = np.split(batch.column(at).flatten().to_numpy(), np.cumsum(sizes)[:-1])
+            found = [decoder.decode(i.tolist()) for i in each]
             yield pa.record_batch([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, text])
 
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField(text, StringType())]))

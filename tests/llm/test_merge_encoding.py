@@ -32,13 +32,13 @@ def test_random_texts(library, encoder):
     for _ in range(4000):
         text = "".join(rng.choices(SCRAPS, k=rng.randint(0, 30)))
         ids = library.encode(text)
-        assert encoder.encode(text) == ids
+        assert encoder.encode(text).tolist() == ids
         assert encoder.decode([*ids, encoder.end_id]) == library.decode([*ids, encoder.end_id])
 
 
 def test_long_runs(library, encoder):
     for text in (" " * 77, "a" * 5000, "a" + " " * 33 + "\n" + " " * 9 + "the", "-" * 300, "日" * 999):
-        assert encoder.encode(text) == library.encode(text)
+        assert encoder.encode(text).tolist() == library.encode(text)
 
 
 def test_any_ids_decode(library, encoder):
@@ -51,7 +51,7 @@ def test_any_ids_decode(library, encoder):
 def test_full_cache_changes_nothing(library, monkeypatch):
     monkeypatch.setattr(merge_encoding, "CACHED_BYTES", 600)
     text = "one two three, four five six\nseven one two"
-    assert MergeEncoder(MODEL).encode(text) == library.encode(text)
+    assert MergeEncoder(MODEL).encode(text).tolist() == library.encode(text)
 
 
 def test_tables(spark, library):
