@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.aqi import PM25_BANDS
 from airshed.functions.timeparse import utc_day
+from airshed.operators.components import connected_components
 from airshed.operators.transform import with_epoch_seconds
-from airshed.session import checkpoint_root
+from airshed.session import checkpoint_root, stored
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOUR_OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
@@ -121,39 +122,33 @@ def colocated_station_groups(readings: DataFrame, link_km: float = 1.0) -> DataF
     """Connected groups of stations linked by distances of at most ``link_km``.
 
     Stations at one position are merged first (they are 0 km apart), links
-    between positions come from the neighbouring-cube join, and components
-    are found by iterative minimum-label propagation, each round
-    checkpointed.  ``group_id`` is the least location text in the group.
+    between positions come from the neighbouring-cube join.  ``group_id`` is
+    the least location text in the group.
     """
-    checkpoint_root(readings.sparkSession)
     st = stations(readings)
-    pos = (st.groupBy("latitude", "longitude").agg(F.min("location").alias("label"))
-           .withColumn("location", F.concat_ws(",", F.col("latitude").cast("string"),
-                                               F.col("longitude").cast("string"))))
-    pos = _with_unit_vector(pos).checkpoint()
     chord_limit = 2 * math.sin(link_km / (2 * EARTH_RADIUS_KM))
-    pairs = _candidate_pairs(pos, pos, chord_limit)
-    edges = (pairs.filter(F.col("location") != F.col("n_location"))
-             .filter(great_circle_km(F.col("latitude"), F.col("longitude"),
-                                     F.col("n_latitude"), F.col("n_longitude")) <= link_km)
-             .select(F.col("location").alias("src"), F.col("n_location").alias("dst"))
-             .distinct().checkpoint())
-    labels = pos.select(F.col("location").alias("node"), "label").checkpoint()
-    while True:
-        incoming = (edges.join(labels, edges["src"] == labels["node"])
-                    .select(F.col("dst").alias("node"), F.col("label").alias("_in")))
-        updated = (labels.join(incoming.groupBy("node").agg(F.min("_in").alias("_in")), "node", "left")
-                   .select("node", F.least("label", F.coalesce("_in", "label")).alias("label"),
-                           (F.col("_in") < F.col("label")).alias("_changed"))).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.filter(F.col("_changed")).isEmpty():
-            break
-    keyed = pos.select("latitude", "longitude", F.col("location").alias("node"))
-    st_labels = (st.join(keyed, ["latitude", "longitude"]).join(labels, "node")
-                 .select("location", "latitude", "longitude", F.col("label").alias("group_id")))
-    sizes = st_labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return st_labels.join(sizes, "group_id").select("location", "latitude", "longitude",
-                                                    "group_id", "group_size")
+    pos = stored(_with_unit_vector(st.select("latitude", "longitude").distinct())
+                 .withColumn("location", F.monotonically_increasing_id()), "positions")
+    near = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("n_latitude"), F.col("n_longitude"))
+    links = (_candidate_pairs(pos, pos, chord_limit).filter(F.col("location") < F.col("n_location"))
+             .filter(near <= link_km).select(F.col("location").alias("a"), F.col("n_location").alias("b")))
+    grouped = (pos.withColumnRenamed("location", "node").join(connected_components(links), "node", "left")
+               .select("latitude", "longitude", F.coalesce("component", "node").alias("component")))
+    st_labels = st.join(grouped, ["latitude", "longitude"])
+    labels = st_labels.groupBy("component").agg(F.min("location").alias("group_id"))
+    st_labels = st_labels.join(labels, "component")
+    sizes = st_labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return st_labels.join(sizes, "component").select("location", "latitude", "longitude", "group_id", "group_size")
+
+
+def station_days(readings: DataFrame) -> DataFrame:
+    """Daily mean PM2.5 ``v`` of each station (location, latitude, longitude), from values within the index bands."""
+    lat, lon = F.col("coordinates.latitude"), F.col("coordinates.longitude")
+    return (with_epoch_seconds(readings.filter(F.col("parameter") == "pm25"))
+            .filter(F.col("date_unix").isNotNull() & F.col("location").isNotNull()
+                    & F.col("value").between(0, PM25_BANDS[-1][1]) & lat.between(-90, 90) & lon.between(-180, 180))
+            .groupBy("location", lat.alias("latitude"), lon.alias("longitude"), utc_day(F.col("date_unix")).alias("day"))
+            .agg(F.avg("value").alias("v")))
 
 
 def pm25_map(readings: DataFrame, reach_km: float = 100.0, cell: float = 0.5) -> DataFrame:
@@ -163,14 +158,8 @@ def pm25_map(readings: DataFrame, reach_km: float = 100.0, cell: float = 0.5) ->
     finds its cells once, from the rows and columns its reach can touch, and
     its daily means are then added up by cell.
     """
-    lat, lon = F.col("coordinates.latitude"), F.col("coordinates.longitude")
-    top = PM25_BANDS[-1][1]
     station = ["location", "latitude", "longitude"]
-    daily = (with_epoch_seconds(readings.filter(F.col("parameter") == "pm25"))
-             .filter(F.col("date_unix").isNotNull() & F.col("location").isNotNull() & F.col("value").between(0, top)
-                     & lat.between(-90, 90) & lon.between(-180, 180))
-             .groupBy("location", lat.alias("latitude"), lon.alias("longitude"), utc_day(F.col("date_unix")).alias("day"))
-             .agg(F.avg("value").alias("v")))
+    daily = station_days(readings)
     rows, columns = round(180 / cell), round(360 / cell)
     reach = reach_km / EARTH_RADIUS_KM
     degrees = math.degrees(reach)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators import spatial
+from airshed.operators import smog, spatial
 from airshed.plans.sqltext import EPOCH_SQL
 from airshed.sources import tables
 
@@ -62,3 +62,8 @@ SELECT cell_lat, cell_lon, day, count(*) AS stations, CASE WHEN min(d) = 0 THEN
   ELSE sum(v / (d * d)) / sum(1 / (d * d)) END AS pm25
 FROM v JOIN (SELECT * FROM d WHERE d <= 100) n USING (location, latitude, longitude) GROUP BY cell_lat, cell_lon, day
 """
+
+
+def regional_smog_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polluted days at neighbouring stations, joined into regional events."""
+    return smog.regional_smog_events(tables.readings(spark, data_dir))

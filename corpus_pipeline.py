@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm.components import stored
 from airshed.llm.decontamination import without_benchmark_items
 from airshed.llm.language_crf import known_language
 from airshed.llm.mixing import mix
 from airshed.llm.near_duplicates import without_near_duplicates
 from airshed.llm.token_shards import token_shard_digest
+from airshed.session import stored
 from airshed.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
