@@ -70,43 +70,40 @@ def rolling_mean(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     1. Pre-aggregate ``sum`` and ``count`` per (series, second).  This is a
        partial (map-side) aggregation, so only one small row per series and
        second is shuffled.
-    2. Window those per-second rows in day buckets: each row is placed in the
-       bucket of its own day and, as look-back only, in the next day's
-       bucket.  A frame ``[t - 1 day, t]`` never reaches beyond the previous
-       day, so every window partition is bounded to two days of one series,
-       however hot the series is.
+    2. Put those per-second rows in buckets as long as the frame: each in the
+       bucket of its own time and, as look-back only, in the next one.  A
+       frame that ends at ``t`` is the bucket's rows up to ``t`` and the rest
+       of the look-back from ``t - seconds`` on, so two running sums, one
+       from each end, give every mean.  Their cost is linear in the seconds,
+       nothing is subtracted, and a window partition is bounded to two
+       buckets of one series, however hot the series is.
     3. Join the per-second means back to the rows on (series, second) with
        null-safe equality.  Adaptive execution can broadcast the mean side
        at run time when its measured size is small, and splits skewed join
        partitions otherwise.
     """
-    if seconds > SECONDS_PER_DAY:
-        bucket_len = seconds
-    else:
-        bucket_len = SECONDS_PER_DAY
     keys = list(keys)
     t = F.col(time_col)
     per_second = (df.groupBy(*keys, time_col)
                   .agg(F.sum(value_col).alias("_s"), F.count(value_col).alias("_c")))
-    bucket = F.floor(t / bucket_len)
-    buckets = F.when(t.isNull(), F.array(F.struct(F.lit(None).cast("long").alias("b"),
-                                                  F.lit(True).alias("own"))))\
-        .otherwise(F.array(F.struct(bucket.cast("long").alias("b"), F.lit(True).alias("own")),
-                           F.struct((bucket + 1).cast("long").alias("b"),
-                                    F.lit(False).alias("own"))))
-    spread = (per_second.select(*keys, time_col, "_s", "_c",
-                                F.explode(buckets).alias("_bk"))
-              .select(*keys, time_col, "_s", "_c",
-                      F.col("_bk.b").alias("_bucket"), F.col("_bk.own").alias("_own")))
-    w = (Window.partitionBy(*keys, "_bucket").orderBy(time_col)
-         .rangeBetween(-seconds, 0))
-    total_s = F.sum("_s").over(w)
-    total_c = F.sum("_c").over(w)
-    means = (spread.select(*keys, time_col, "_own",
-                           F.when(total_c > 0, F.round(total_s / total_c, decimals))
-                           .alias(out_col))
-             .filter(F.col("_own"))
-             .drop("_own"))
+    bucket = F.floor(t / seconds).cast("long")
+    own = F.struct(bucket.alias("b"), t.alias("at"), F.lit(True).alias("own"))
+    look_back = F.struct((bucket + 1).alias("b"), (t + seconds).alias("at"), F.lit(False).alias("own"))
+    spread = (per_second.select(*keys, time_col, "_s", "_c", F.explode(
+        F.when(t.isNull(), F.array(own)).otherwise(F.array(own, look_back))).alias("_k"))
+        .select(*keys, time_col, "_s", "_c", F.col("_k.b").alias("_bucket"), F.col("_k.at").alias("_at"),
+                F.col("_k.own").alias("_own")))
+    series = Window.partitionBy(*keys, "_bucket")
+    up_to = series.orderBy(F.asc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    since = series.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(name: str) -> Column:
+        return (F.coalesce(F.sum(F.when(F.col("_own"), F.col(name))).over(up_to), F.lit(0))
+                + F.coalesce(F.sum(F.when(~F.col("_own"), F.col(name))).over(since), F.lit(0)))
+
+    means = (spread.withColumns({"_sum": total("_s"), "_n": total("_c")}).filter(F.col("_own"))
+             .select(*keys, time_col, F.when(F.col("_n") > 0, F.round(F.col("_sum") / F.col("_n"), decimals))
+                     .alias(out_col)))
     joined = df.alias("_l").join(
         means.alias("_r"), null_safe_keys("_l", "_r", keys + [time_col]), "left")
     return joined.select("_l.*", F.col("_r." + out_col).alias(out_col))
