@@ -9,6 +9,7 @@ returns what a user would read back from the published tables.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from airshed.operators import transform as tf
 from airshed.session import work_folder
 from airshed.sinks import tables as sinks
+from airshed.sinks.run_table import RunTable
 from airshed.sources import tables
 from airshed.sources.countries import clean_country_codes
 from airshed.operators.uploads import current_uploads
@@ -28,6 +30,8 @@ PARSED_COLUMNS = ("file_name", "line_no", *MEASUREMENT_FIELDS)
 ADDED_COLUMNS = ("timestamp_field", "date_unix", "rolling_avg", "pm25_aqi", "pm10_aqi")
 OUTPUT_COLUMNS = (*tables.READINGS_COLUMNS, *ADDED_COLUMNS)
 FILE_OUTPUT_COLUMNS = (*PARSED_COLUMNS, *ADDED_COLUMNS)
+# Of landed readings and of uploaded lines; each lacks some of them.
+SHARED_TABLE_COLUMNS = ("reading_id", "file_name", "line_no", "received_at", *MEASUREMENT_FIELDS, *ADDED_COLUMNS)
 
 
 def new_database(spark: SparkSession, folder: str) -> str:
@@ -110,6 +114,41 @@ def upsert_combined_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_in_order(spark, table, FILE_OUTPUT_COLUMNS)
 
 
+def append_upload(table: RunTable, lines: DataFrame, file_name: str) -> None:
+    """One upload's run: transform its ``lines`` alone and append them to a table that others fill too."""
+    rows = parse_lines(lines.where(F.col("file_name") == file_name)).select(*PARSED_COLUMNS)
+    table.append(tf.aqi_transform(rows, keys=("file_name", "city", "parameter")), run=f"upload {file_name}")
+
+
+def uploaded_files(lines: DataFrame) -> list[str]:
+    """The files of ``lines``: one trigger, and so one run, for each."""
+    return [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+
+
+def compact_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every upload by a run of its own, compact the table, and count its files before and after."""
+    table = RunTable(spark, f"{work_folder(spark, 'compacted')}/aqi_combined")
+    lines = tables.upload_lines(spark, data_dir)
+    for name in uploaded_files(lines):
+        append_upload(table, lines, name)
+    before = table.files().select("country", "rows", F.col("files").alias("files_before"))
+    table.compact()
+    after = table.files().select(F.col("country").alias("c"), F.col("files").alias("files_after"))
+    return before.join(after, F.col("country").eqNullSafe(F.col("c"))).drop("c")
+
+
+def shared_combined_table(spark: SparkSession, data_dir: str, writers: int = 4) -> DataFrame:
+    """Let the backfill of landed readings and one run per upload fill one table at once; read it back."""
+    table = RunTable(spark, f"{work_folder(spark, 'shared')}/aqi_combined", options={"compression": "zstd"})
+    lines = tables.upload_lines(spark, data_dir)
+    with ThreadPoolExecutor(writers) as pool:
+        runs = [pool.submit(table.append, tf.aqi_transform(tables.readings(spark, data_dir)), "backfill")]
+        runs += [pool.submit(append_upload, table, lines, name) for name in uploaded_files(lines)]
+        for run in runs:
+            run.result()
+    return table.read().select(*SHARED_TABLE_COLUMNS)
+
+
 def append_uploads(lines: DataFrame, sink: str | None, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> None:
     """Transform each file of ``(file_path, line_no, line)`` alone and append the rows to a sink.
