@@ -120,32 +120,30 @@ def append_upload(table: RunTable, lines: DataFrame, file_name: str) -> None:
     table.append(tf.aqi_transform(rows, keys=("file_name", "city", "parameter")), run=f"upload {file_name}")
 
 
-def uploaded_files(lines: DataFrame) -> list[str]:
-    """The files of ``lines``: one trigger, and so one run, for each."""
-    return [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+def fill_table(table: RunTable, lines: DataFrame, landed: DataFrame | None = None, writers: int = 4) -> None:
+    """Run the backfill of ``landed`` readings, if any, and one run for each upload, several at once."""
+    names = [r.file_name for r in lines.select("file_name").distinct().collect()]  # one trigger each
+    with ThreadPoolExecutor(writers) as pool:
+        runs = [] if landed is None else [pool.submit(table.append, tf.aqi_transform(landed), "backfill")]
+        runs += [pool.submit(append_upload, table, lines, name) for name in names]
+        for run in runs:
+            run.result()
 
 
 def compact_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every upload by a run of its own, compact the table, and count its files before and after."""
     table = RunTable(spark, f"{work_folder(spark, 'compacted')}/aqi_combined")
-    lines = tables.upload_lines(spark, data_dir)
-    for name in uploaded_files(lines):
-        append_upload(table, lines, name)
+    fill_table(table, tables.upload_lines(spark, data_dir))
     before = table.files().select("country", "rows", F.col("files").alias("files_before"))
     table.compact()
     after = table.files().select(F.col("country").alias("c"), F.col("files").alias("files_after"))
     return before.join(after, F.col("country").eqNullSafe(F.col("c"))).drop("c")
 
 
-def shared_combined_table(spark: SparkSession, data_dir: str, writers: int = 4) -> DataFrame:
-    """Let the backfill of landed readings and one run per upload fill one table at once; read it back."""
+def shared_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the backfill of landed readings and the runs of all uploads fill one table at once; read it back."""
     table = RunTable(spark, f"{work_folder(spark, 'shared')}/aqi_combined", options={"compression": "zstd"})
-    lines = tables.upload_lines(spark, data_dir)
-    with ThreadPoolExecutor(writers) as pool:
-        runs = [pool.submit(table.append, tf.aqi_transform(tables.readings(spark, data_dir)), "backfill")]
-        runs += [pool.submit(append_upload, table, lines, name) for name in uploaded_files(lines)]
-        for run in runs:
-            run.result()
+    fill_table(table, tables.upload_lines(spark, data_dir), tables.readings(spark, data_dir))
     return table.read().select(*SHARED_TABLE_COLUMNS)
 
 
@@ -338,6 +336,14 @@ SELECT * FROM ({PARSED_LINES_SQL}) p WHERE file_name = (
 """
 
 _OUT = ", ".join(f'"{c}"' if c == "date" else c for c in OUTPUT_COLUMNS)
+COMPACT_COMBINED_TABLE_SQL = f"""
+SELECT country, count(*) AS rows, count(DISTINCT file_name) AS files_before, CAST(1 AS BIGINT) AS files_after
+FROM ({AQI_ON_UPLOAD_SQL}) a GROUP BY country
+"""  # one data file an upload and country, as long as the result fits one file
+_SHARED = ", ".join(f'"{c}"' if c == "date" else c for c in SHARED_TABLE_COLUMNS)
+SHARED_COMBINED_TABLE_SQL = f"""
+SELECT {_SHARED} FROM (SELECT * FROM ({AQI_SQL}) a UNION ALL BY NAME SELECT * FROM ({AQI_ON_UPLOAD_SQL}) b) t
+"""
 WRITE_COUNTRY_TABLES_SQL = (f"SELECT lower(country) || '_rolling_avg' AS table_name, {_OUT} "
                             f"FROM ({AQI_SQL}) a")
 SQL_COUNTRY_TABLE_SQL = f"SELECT {_OUT} FROM ({AQI_SQL}) a WHERE country = 'FR'"

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.sinks import tables as sinks
@@ -99,3 +100,25 @@ def test_flat_export_matches_transform(spark):
     assert back.columns == want.columns
     assert back.exceptAll(want.select(*back.columns)).count() == 0
     assert want.exceptAll(back).count() == 0
+
+
+def test_overwrite_keeps_inner_fields(spark, tmp_path):
+    t, p = f"{_db(spark, tmp_path)}.n", str(tmp_path / "n")
+    sinks.overwrite_merge_schema(spark.createDataFrame(
+        [(1, ("a", 2.5), [("x", 1)], {"k": 1})], "id long, s struct<a:string,n:double>, "
+        "l array<struct<x:string,y:int>>, m map<string,int>"), t, p)
+    sinks.overwrite_merge_schema(spark.createDataFrame(
+        [(2, (7, True), [("z", 5), None], {"k": 5}), (3, None, None, None), (4, (None, None), [], {})],
+        "id int, s struct<n:int,new:boolean>, l array<struct<z:string,y:long>>, m map<string,long>"), t, p,
+        fmt="orc", options={"compression": "zlib"})
+    out = spark.table(t)
+    assert out.schema.simpleString() == (
+        "struct<id:bigint,s:struct<a:string,n:double,new:boolean>,l:array<struct<x:string,y:bigint,z:string>>,"
+        "m:map<string,bigint>>")
+    rows = {r.id: r.asDict(recursive=True) for r in out.collect()}
+    assert rows[2] == {"id": 2, "s": {"a": None, "n": 7.0, "new": True},
+                       "l": [{"x": None, "y": 5, "z": "z"}, None], "m": {"k": 5}}
+    assert rows[3] == {"id": 3, "s": None, "l": None, "m": None}
+    assert rows[4] == {"id": 4, "s": {"a": None, "n": None, "new": None}, "l": [], "m": {}}
+    with pytest.raises(TypeError, match="s.a is string in the table and int"):
+        sinks.overwrite_merge_schema(spark.sql("SELECT named_struct('a', 1) AS s"), t, p)
