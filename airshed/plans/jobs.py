@@ -21,6 +21,7 @@ from airshed.sinks.run_table import RunTable
 from airshed.sources import tables
 from airshed.sources.countries import clean_country_codes
 from airshed.operators.uploads import current_uploads
+from airshed.sources.inferred import field_report, infer_table
 from airshed.sources.ndjson import MEASUREMENT_FIELDS, SHARED_FIELDS, parse_lines, read_ndjson_lines
 from airshed.streaming.ingest import process_files
 from airshed.plans.sqlparse import PARSED_LINES_SQL
@@ -75,6 +76,15 @@ def land_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def land_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all uploaded lines as one typed table without a field list; report its columns."""
+    folder = work_folder(spark, "inferred")
+    table = f"{new_database(spark, folder)}.inferred"
+    rows, schema = infer_table(tables.upload_lines(spark, data_dir))
+    rows.write.format("parquet").option("path", f"{folder}/inferred").saveAsTable(table)
+    return field_report(spark.table(table), schema)
+
+
 # ------------------------------------------------------------ per-file runs
 
 def transform_all_files(parsed: DataFrame) -> DataFrame:
