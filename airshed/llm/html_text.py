@@ -23,8 +23,8 @@ from airshed.sources.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 UNSEEN = {"head", "script", "style", "noscript", "template", "title", "iframe", "svg"}
-INLINE = {"a", "abbr", "b", "cite", "code", "em", "font", "i", "kbd", "label", "mark", "q", "s", "small", "span", "strong",
-          "sub", "sup", "time", "tt", "u"}
+INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
+          "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 TAGS = (("", "html", "body"), ("nav", "menu"), ("header",), ("footer",), ("aside",), ("form", "button", "select", "textarea", "fieldset"),
         ("article", "main"), ("h1", "h2", "h3", "h4", "h5", "h6"), ("p", "blockquote", "pre"), ("ul", "ol", "li"), ("a",))
 WORDS_OUTSIDE = ("ad", "ads", "advert", "banner", "promo", "sponsored", "nav", "menu", "sidebar", "footer", "header", "comment",
@@ -115,6 +115,11 @@ def attributes(tag: str, words: frozenset[str]) -> tuple:
     return (len(words.intersection(WORDS_OUTSIDE)), len(words.intersection(WORDS_INSIDE)), *(tag in group for group in TAGS))
 
 
+def plain_inline(node: Node) -> bool:
+    """Whether a node is part of its block's text without a judgement of its own."""
+    return node.tag in INLINE and node.words.isdisjoint(WORDS_OUTSIDE)
+
+
 def main_text(tree: PageTree, keep: np.ndarray) -> str:
     """Text of the kept nodes, a line for each block."""
     kept = dict(zip(tree.all, keep))
@@ -134,7 +139,7 @@ def main_text(tree: PageTree, keep: np.ndarray) -> str:
             end_line()
         elif isinstance(child, str):
             line.append(child)
-        elif child.tag not in UNSEEN and (kept[child] or child.tag in INLINE or child is tree.root):
+        elif child.tag not in UNSEEN and (kept[child] or plain_inline(child) or child is tree.root):
             block = child.tag not in INLINE
             if block:
                 end_line()
@@ -161,6 +166,9 @@ def training_page(rng: random.Random) -> str:
              lambda: f'<section id="comments x">{"".join(f"<div class=comment><p>{prose(1, 4)}</p></div>" for _ in range(3))}</section>']
     body = f"<h1>{words(1, 9)}</h1>" + "".join(rng.choice(["<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<h2>{}</h2>", "<ul><li>{}</li></ul>",
                                              "<blockquote>{}</blockquote>"]).format(some()) for _ in range(rng.randint(0, 9)))
+    if rng.random() < 0.25:  # the article's own list of links, and an advert in the middle of a sentence
+        body += f"<p>{some()}</p><ul>{links(rng.randint(2, 6))}</ul>"
+        body += f'<p>{some()} <span class="{rng.choice(["ad", "sponsored", "promo"])} x">{words(2, 6)}</span> {some()}</p>'
     if rng.random() < 0.3:
         body += rng.choice(outside)()
     inside = rng.choice(["<article>{}</article>", "<article>{}</article>", "<main>{}</main>", '<div class="content">{}</div>', '<div id="post">{}</div>'])

@@ -20,19 +20,28 @@ from airshed.llm.batches import by_bytes, texts
 from airshed.llm.samples import held_out, training_rows
 from airshed.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs that count as word characters but are no letters, such as fractions and Roman numerals.
+NO_LETTERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NO_LETTERS}]+")
 UNKNOWN = "und"
-WIDTH = 24  # letters of a word that features look at; of longer words both ends
+WIDTH = 24  # letters of the longest word that stays whole
+PIECES = re.compile(".{1,9}").findall  # as many letters as bigrams are taken from
 BITS = 17
 SAMPLE_TEXTS = 1500
 CHAIN_WORDS = 24  # training chains; decoding runs over whole texts
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; longer stretches of letters, as in scripts without spaces, in short pieces."""
+    found = WORD.findall(text.lower())
+    if max(map(len, found), default=0) <= WIDTH:
+        return found
+    return [piece for w in found for piece in ([w] if len(w) <= WIDTH else PIECES(w))]
+
+
 def word_features(words: list[str]) -> np.ndarray:
     """Hashed features of each word: prefixes and suffixes of 1 to 3 letters, letter bigrams, the word."""
-    half = WIDTH // 2
-    short = [w if len(w) <= WIDTH else w[:half] + w[-half:] for w in words]
-    codes = np.array(short, dtype=f"<U{WIDTH}").view("<u4").reshape(len(words), WIDTH).astype(np.uint64)
+    codes = np.array(words, dtype=f"<U{WIDTH}").view("<u4").reshape(len(words), WIDTH).astype(np.uint64)
     size = (codes > 0).sum(1)
     ends = np.take_along_axis(codes, (size[:, None] - np.arange(1, 4)) % WIDTH, 1)
     ends[np.arange(3) >= size[:, None]] = 0
@@ -102,7 +111,7 @@ def fit_language_model(labelled: list[tuple[str, str]], passes: int = 4, rate: f
     k = len(languages)
     words, gold = [], []
     for text, lang in labelled:
-        found = WORD.findall(text.lower())
+        found = words_of(text)
         found = found[:len(found) // CHAIN_WORDS * CHAIN_WORDS] or (found * CHAIN_WORDS)[:CHAIN_WORDS]
         words += found
         gold += [languages.index(lang)] * (len(found) // CHAIN_WORDS)
@@ -183,7 +192,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, runs: bool = True) ->
         m = shared.value
         names = np.array([*m.languages, UNKNOWN], object)
         for batch in by_bytes(batches):
-            lists = [WORD.findall(t.lower()) for t in texts(batch)]
+            lists = [words_of(t) for t in texts(batch)]
             best, score, p, text = text_languages(m, lists)
             stretches = [[] for _ in lists]
             if runs and len(p):
@@ -213,7 +222,7 @@ def known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     def keep(batches):
         for batch in by_bytes(batches, column):
-            best, score, *_ = text_languages(shared.value, [WORD.findall(t.lower()) for t in texts(batch, column)])
+            best, score, *_ = text_languages(shared.value, [words_of(t) for t in texts(batch, column)])
             yield batch.filter(pa.array((best < len(shared.value.languages)) & (score >= least)))
 
     return docs.mapInArrow(keep, docs.schema)

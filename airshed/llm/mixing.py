@@ -27,8 +27,12 @@ def word_count(text: Column) -> Column:
 
 
 def place(docs: DataFrame, key: str, text: str) -> Column:
-    """A row's place in the order of entry: a hash of ``LEVELS * LEVEL_BITS`` bits."""
-    return F.shiftrightunsigned(F.xxhash64(docs[key], F.length(docs[text])), 64 - LEVELS * LEVEL_BITS)
+    """A row's place in the order of entry: a hash of ``LEVELS * LEVEL_BITS`` bits.
+
+    Rows without a key are told apart by where they lie in the table.
+    """
+    known = F.coalesce(docs[key].cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id()))
+    return F.shiftrightunsigned(F.xxhash64(known, F.length(docs[text])), 64 - LEVELS * LEVEL_BITS)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -116,11 +120,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     together.  An empty table stays empty.
     """
     thresholds = mix_thresholds(sized_rows(docs), weights)
-    t = thresholds.select(*(F.col(c).alias(f"mix_{c}") for c in ("source", "rounds", "threshold")))  # keeps the hint
-    times = F.col("mix_rounds") + (place(docs, "doc_id", "text") < F.col("mix_threshold")).cast("long")
-    return (docs.join(t, docs["source"].eqNullSafe(F.col("mix_source")))
-            .withColumn("mix_round", F.explode(F.when(times > 0, F.sequence(F.lit(1), times.cast("int")))))
-            .select(*(docs[c] for c in docs.columns)))
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), docs["source"].alias("source"),
+                         place(docs, "doc_id", "text").alias("place"))
+    times = F.col("times").cast("int")
+    return (with_times(placed, thresholds)
+            .select("doc", F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))).select("doc.*"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,8 +192,9 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     parts = near_duplicate_nodes(rows, least)
     placed = (rows.select("row", "doc_id", "node").join(parts, "node", "left")
               .select("row", "doc_id", "node", F.coalesce("component", "node").alias("part")))
-    first = placed.groupBy("part").agg(F.min("doc_id").alias("class_id"), F.min_by("row", "doc_id").alias("kept"))
-    return placed.join(first, "part").select("doc_id", "class_id", (F.col("row") == F.coalesce("kept", "row")).alias("row_kept"), "node")
+    first = placed.groupBy("part").agg(F.min("doc_id").alias("class_id"), 
+                                        F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("kept"))
+    return placed.join(first, "part").select("doc_id", "class_id", (F.col("row") == F.col("kept")).alias("row_kept"), "node")
 
 
 def without_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -24,6 +24,7 @@ SAFE_CUT = re.compile(rf"(?<=[^ {OTHER_SPACE}])(?=[ {OTHER_SPACE}])")
 # The usual piece: a word, with a line break or nothing before and marks behind.
 PLAIN_WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:#*$%&]*)")
 CACHED_PIECES = 600_000  # about 120 MB in a Python worker
+LONG_PIECE = 64  # longer pieces hardly repeat and are not kept
 LONG_TEXT = 1 << 20
 
 
@@ -37,16 +38,18 @@ def byte_alphabet() -> dict[int, int]:
 
 
 class PieceCache(dict):
-    """Ids of pieces by text; a missing piece is encoded and kept."""
+    """Ids of pieces by text; a missing piece is encoded, and kept if it is short."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        ids = self[piece] = self.encode(piece)
+        ids = self.encode(piece)
+        if len(piece) <= LONG_PIECE:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
 

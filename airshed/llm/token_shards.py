@@ -43,6 +43,7 @@ MANIFEST = "shard int, file string, n_docs long, n_tokens long, first_key long,
 
 def storage(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
+    path = re.sub(r"^s3[an]:", "s3:", path)  # names of Hadoop connectors for the same store
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.batches import by_bytes, texts
 from airshed.llm.samples import held_out, training_rows
-from airshed.llm.typo_automaton import TypoAutomaton
+from airshed.llm.typo_automaton import CODE_POINTS, TypoAutomaton
 from airshed.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -31,12 +31,12 @@ FEATURES = 7
 
 
 def code_table(chars) -> np.ndarray:
-    out = np.zeros(1 << 16, bool)
+    out = np.zeros(CODE_POINTS, bool)
     out[[ord(c) for c in chars]] = True
     return out
 
 
-IS_WORD = code_table(chr(c) for c in range(1 << 16) if chr(c).isalnum())
+IS_WORD = code_table(chr(c) for c in range(CODE_POINTS) if chr(c).isalnum())
 IS_QUOTE = code_table(QUOTES)
 
 
@@ -72,8 +72,7 @@ class ToxicityModel:
         """
         lowered = [t.lower() for t in batch]
         codes = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "replace"), "<u4")
-        low = np.minimum(codes, 0xFFFF)
-        inside = np.concatenate([[False], IS_WORD[low], [False]])
+        inside = np.concatenate([[False], IS_WORD[codes], [False]])
         edge = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edge[::2], edge[1::2]
         kind = self.automaton.match(codes, starts, ends)
@@ -83,7 +82,7 @@ class ToxicityModel:
         text_ends = np.cumsum([len(t) + 1 for t in lowered])
         text = np.searchsorted(text_ends, starts[hits], side="right")
         bounds = np.concatenate([[0], text_ends])
-        quotes = np.concatenate([[0], np.cumsum(IS_QUOTE[low])])
+        quotes = np.concatenate([[0], np.cumsum(IS_QUOTE[codes])])
         before = quotes[starts[hits]] - quotes[np.maximum(bounds[text], starts[hits] - QUOTE_CHARS)]
         after = quotes[np.minimum(bounds[text + 1], ends[hits] + QUOTE_CHARS)] - quotes[ends[hits]]
         quoted = (before % 2 == 1) & (after > 0)

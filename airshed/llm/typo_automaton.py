@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 DEAD = 0
+CODE_POINTS = 0x110000
 TYPO_LETTERS = 5  # shorter terms match exactly: an edit makes too many ordinary words of them
 
 
@@ -28,9 +29,9 @@ class TypoAutomaton:
                 node = trie[node][letter]
             term_end[node] = len(word)
         letters = sorted({c for node in trie for c in node})
-        self.letter_class = np.zeros(1 << 16, np.int16)  # 0 for letters that no term has
+        self.letter_class = np.zeros(CODE_POINTS, np.int16)  # 0 for letters that no term has
         for i, c in enumerate(letters):
-            self.letter_class[ord(c) & 0xFFFF] = i + 1
+            self.letter_class[ord(c)] = i + 1
 
         def closed(places):  # leaving out a letter of the term
             more = {(child, 1) for node, edits in places if edits == 0 for child in trie[node].values()}
@@ -67,7 +68,7 @@ class TypoAutomaton:
     def match(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each word ``codes[start:end]``: 2 if it is in the lexicon, 1 if an edit away, else 0."""
         found = np.zeros(len(starts), np.int8)
-        classes = self.letter_class[np.minimum(codes, 0xFFFF)]
+        classes = self.letter_class[codes]
         words, at, state = np.arange(len(starts)), starts.copy(), np.ones(len(starts), np.int32)
         while len(words):
             state = self.table[state, classes[at]]

@@ -25,3 +25,12 @@ def test_pages(spark):
 
 def test_training_pages_repeat():
     assert training_page(random.Random(1)) == training_page(random.Random(1))
+
+
+def test_inline_marks_adverts_and_link_lists(spark):
+    links = "".join(f'<li><a href="/{i}">Further reading number {i}</a></li>' for i in range(4))
+    page = PAGE.replace("</article>", f"""</p><p>The <ins>new</ins> <dfn>term</dfn> <var>x</var> <del>was</del> <samp>is</samp>
+        here. <span class="ad">Buy one now!</span> It goes on with more words.</p><ul>{links}</ul></article>""")
+    text = extract_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first().text
+    assert "\nThe new term x was is here. It goes on with more words.\n" in text
+    assert text.endswith("\n".join(f"Further reading number {i}" for i in range(4)))

@@ -4,7 +4,9 @@ from itertools import product
 
 import numpy as np
 
-from airshed.llm.language_crf import LanguageModel, document_languages, fit_language_model, label_languages, normal
+from airshed.llm.language_crf import (
+    LanguageModel, document_languages, fit_language_model, label_languages, normal, words_of,
+)
 from conftest import sf_dir
 from made_rows import make_docs
 
@@ -44,3 +46,12 @@ def test_held_out_accuracy(spark):
     truth = spark.read.parquet(sf_dir("sf0.01") + "/documents.parquet").select("doc_id", "lang")
     right = found.where("held_out").join(truth, "doc_id").selectExpr("avg(cast(lang = lang_pred AS int))").first()[0]
     assert right > 0.97
+
+
+def test_signs_are_no_letters_and_long_stretches_count_whole(spark):
+    model = fit_language_model([(ENGLISH * 5, "en"), (GERMAN * 5, "de")] * 3)
+    glued = GERMAN.replace(" ", "")
+    rows = ["²½ Ⅳ", "Ⅳ the", "the" * 4 + glued * 20 + "the" * 4]
+    got = {r.doc_id: r.lang_pred for r in label_languages(make_docs(spark, rows), model).collect()}
+    assert got == {0: "und", 1: "en", 2: "de"}
+    assert "".join(words_of(glued * 3)) == glued * 3

@@ -48,3 +48,15 @@ def test_taken_words_meet_targets(spark):
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(r.times for r in taken)
     assert mix(make_docs(spark, [])).collect() == []
+
+
+def test_rows_without_ids_and_clashing_columns(spark):
+    rows = [(None, "ten words of one length " * 2, "en", source) for source in "ab" for _ in range(1000)]
+    docs = make_docs(spark, rows).withColumnsRenamed({"key": "times", "lang": "place"})
+    mixed = mix(docs)
+    by_source = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert mixed.columns == docs.columns
+    assert abs(by_source["a"] - 2000 / 3) < 80 and abs(by_source["b"] - 4000 / 3) < 80
+    sized = sized_rows(docs)
+    taken = with_times(sized, mix_thresholds(sized)).groupBy("source").agg({"times": "sum"}).collect()
+    assert all(abs(r["sum(times)"] - {"a": 2000, "b": 4000}[r.source] / 3) < 2 for r in taken)

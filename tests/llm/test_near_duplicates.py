@@ -119,3 +119,10 @@ def test_groups_that_share_only_large_buckets(spark):
     bags = [bag(t) for t in rows]
     assert all((overlap(bags[i], bags[j]) >= 0.8) == (want[i] == want[j]) for i in range(0, len(rows), 40) for j in range(len(rows)))
     assert {r.doc_id: r.class_id for r in duplicate_classes(make_docs(spark, rows)).collect()} == want
+
+
+def test_one_row_stays_of_copies_without_ids(spark):
+    words = [f"w{i}" for i in range(300)]
+    copies = [" ".join(words[:i] + ["other"] + words[i + 1:]) for i in (3, 90, 170, 280)]
+    docs = make_docs(spark, [(None, t) for t in [*copies, copies[0]]] + [(None, "a text of its own")])
+    assert sorted(r.text in copies for r in without_near_duplicates(docs).collect()) == [False, True]

@@ -55,3 +55,12 @@ def test_held_out_ranking(spark):
     above = (toxic[:, None] > clean).mean() + 0.5 * (toxic[:, None] == clean).mean()
     assert above > 0.9
     assert rows[rows.predicted == 1].toxic.mean() > 0.9
+
+
+def test_letters_beyond_the_basic_plane():
+    # Made-up term in mathematical letters; the plain letter with the same low bits must stay apart.
+    term, twin = "\U0001D521\U0001D526\U0001D52A", "픡픦픪"
+    model = fit_toxicity_model([(f"you {term} {i}", 1) for i in range(40)] + [(f"we {i}", 0) for i in range(80)])
+    assert term in model.terms
+    scores = model.scores([f"a {term}", f"a {twin}", "a b"])
+    assert scores[0] > scores[1] == scores[2]
