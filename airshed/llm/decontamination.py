@@ -24,6 +24,7 @@ PIECE_WORDS = 64  # longer items are indexed in pieces, so that a passage can ho
 LEAST_SCORE = 0.3  # a piece cut in two by a passage border still has half its score in one of them
 OVERLAP = 0.8
 RUN_WORDS = 5
+MATCHED_BYTES = 1 << 20  # of texts matched at a time
 INDEX_CHARS = 32 << 20  # of benchmark text in one index, about 500 MB in a Python worker at most
 
 
@@ -140,7 +141,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for matcher in matchers(benchmark):
         def match(batches, matcher=matcher):
-            for batch in by_bytes(batches):
+            for batch in by_bytes(batches, most=MATCHED_BYTES):
                 hits = matcher.value.find(texts(batch))
                 number, *columns = zip(*hits) if hits else [()] * 6
                 yield pa.record_batch([batch.column(0).take(pa.array(number, pa.int64())), pa.array(columns[0], pa.int64()),
@@ -157,7 +158,7 @@ def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     names, column = docs.columns, docs.columns.index("text")
     for matcher in matchers(benchmark):
         def clean(batches, matcher=matcher):
-            for batch in by_bytes(batches, column):
+            for batch in by_bytes(batches, column, MATCHED_BYTES):
                 hit = {h[0] for h in matcher.value.find(texts(batch, column))}
                 yield batch.filter(pa.array([i not in hit for i in range(batch.num_rows)], pa.bool_()))
 

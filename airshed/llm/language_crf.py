@@ -20,9 +20,7 @@ from airshed.llm.batches import by_bytes, texts
 from airshed.llm.samples import held_out, training_rows
 from airshed.sources.tables import read_table
 
-# Signs that count as word characters but are no letters, such as fractions and Roman numerals.
-NO_LETTERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NO_LETTERS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 WIDTH = 24  # letters of the longest word that stays whole
 PIECES = re.compile(".{1,9}").findall  # as many letters as bigrams are taken from
@@ -32,8 +30,13 @@ CHAIN_WORDS = 24  # training chains; decoding runs over whole texts
 
 
 def words_of(text: str) -> list[str]:
-    """The words of a text in lower case; longer stretches of letters, as in scripts without spaces, in short pieces."""
+    """The words of a text in lower case; none if it has no letter, only signs such as fractions.
+
+    Long stretches of letters, as in scripts without spaces, come in short pieces.
+    """
     found = WORD.findall(text.lower())
+    if not any(map(str.isalpha, found)) and not any(map(str.isalpha, "".join(found))):
+        return []
     if max(map(len, found), default=0) <= WIDTH:
         return found
     return [piece for w in found for piece in ([w] if len(w) <= WIDTH else PIECES(w))]
