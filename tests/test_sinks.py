@@ -122,3 +122,23 @@ def test_overwrite_keeps_inner_fields(spark, tmp_path):
     assert rows[4] == {"id": 4, "s": {"a": None, "n": None, "new": None}, "l": [], "m": {}}
     with pytest.raises(TypeError, match="s.a is string in the table and int"):
         sinks.overwrite_merge_schema(spark.sql("SELECT named_struct('a', 1) AS s"), t, p)
+
+
+def test_refresh_touches_only_what_a_file_affects(spark, tmp_path):
+    db, root = _db(spark, tmp_path), str(tmp_path / "r")
+    schema = "id int, country string, file_name string"
+
+    def arrive(name, *rows):
+        df = spark.createDataFrame([(i, c, name) for i, c in rows], schema)
+        changed = sinks.refresh_country_tables(df, name, root, database=db, options={"compression": "zstd"})
+        return [t.split(".")[1][:2] for t in changed]
+
+    def ids(country):
+        return sorted(r.id for r in spark.table(f"{db}.{country}_rolling_avg").collect())
+    assert arrive("a/it's 1%.json", (1, "GB"), (2, "FR"), (3, "DE")) == ["GB", "FR"]
+    assert arrive("12", (4, "GB")) == ["GB"] and (ids("GB"), ids("NL"), ids("FR")) == ([1, 4], [], [2])
+    for _ in range(2):  # replaced without its FR row, then handled again
+        assert arrive("a/it's 1%.json", (5, "GB"), (5, "GB"), (6, "NL"))[:2] == ["GB", "NL"]
+        assert (ids("GB"), ids("NL"), ids("FR")) == ([4, 5, 5], [6], [])
+    assert arrive("a/it's 1%.json", (2, "FR")) == ["GB", "NL", "FR"] and ids("FR") == [2]
+    assert {r.file_name for r in spark.table(f"{db}.GB_rolling_avg").collect()} == {"12"}
