@@ -7,6 +7,8 @@ places before its own, so n keys get the numbers 0 to n-1.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 PLACES_PER_KEY = 2
@@ -36,6 +38,12 @@ def build(keys: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
+def places(key: np.ndarray, sizes: list[int]) -> Iterator[int]:
+    """Where one key lands on levels of these sizes."""
+    for seed, size in enumerate(sizes):
+        yield int(mixed(key, seed)[0] % np.uint64(size))
+
+
 class PerfectHash:
     """Numbers of keys by their levels."""
 

@@ -5,12 +5,15 @@ A shard file holds, in this order:
 * the ids of its documents, one after the other, as little-endian unsigned
   integers (2 bytes if the vocabulary fits, else 4);
 * the arrays named in the footer: ``keys`` and ``ends`` by document (its key,
-  and the number of ids up to its end), the bits of the perfect hash, and by
-  hash number ``marks`` (key fingerprints), ``first`` (the key's first
-  document) and ``runs`` (its number of documents);
+  and the number of ids up to its end), the ``bits`` of the perfect hash and
+  the ``ranks`` of their blocks, and by hash number ``marks`` (key
+  fingerprints), ``first`` (the key's first document) and ``runs`` (its number
+  of documents);
 * the footer (JSON), its length (8 bytes) and ``IDSHARD1``.
 
-Documents are in ascending key order over the shards, null keys first.
+Documents are in ascending key order over the shards, null keys first, so the
+manifest leads from a key to its shards.  There the ids of a key are found with
+a few small reads, however large the shard is.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import by_bytes, texts
-from airshed.llm.perfect_hash import PerfectHash, build, fingerprints
+from airshed.llm.perfect_hash import PerfectHash, build, fingerprints, places
 from airshed.llm.pieces import piece_encoder
 from airshed.session import work_folder
 from airshed.sources.tables import read_table
@@ -38,6 +42,7 @@ from airshed.sources.tables import read_table
 MAGIC = b"IDSHARD1"
 END_ID = 0
 READ_IDS = 1 << 21
+BLOCK_BITS = 512  # bits of the perfect hash with one stored rank
 MANIFEST = "shard int, file string, n_docs long, n_tokens long, first_key long, last_key long"
 
 
@@ -52,8 +57,11 @@ def index_arrays(keys: np.ndarray, n_null: int) -> dict[str, np.ndarray]:
     distinct, first, runs = np.unique(keys[n_null:], return_index=True, return_counts=True)
     levels = build(distinct)
     order = np.argsort(PerfectHash(levels).numbers(distinct))
-    bits = np.packbits(np.concatenate(levels)) if levels else np.zeros(0, np.uint8)
-    return {"level_sizes": np.array([len(x) for x in levels], "<i8"), "bits": bits,
+    taken = np.concatenate([*levels, np.zeros(0, bool)])
+    # A key's number is the count of taken places before its own, over all levels.
+    ranks = np.concatenate([[0], np.cumsum(np.add.reduceat(taken, np.arange(0, len(taken), BLOCK_BITS), dtype="<i8"))
+                            if len(taken) else np.zeros(0)]).astype("<i8")
+    return {"level_sizes": np.array([len(x) for x in levels], "<i8"), "bits": np.packbits(taken), "ranks": ranks,
             "marks": fingerprints(distinct)[order], "first": (first[order] + n_null).astype("<i8"),
             "runs": runs[order].astype("<i8")}
 
@@ -109,7 +117,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, key: str =
 
 
 class ShardReader:
-    """Reads one shard file: its index is loaded, payloads are read by offset."""
+    """Reads one shard file: single keys by offset, or all documents with the whole index in memory."""
 
     def __init__(self, path: str):
         system, inner = storage(path)
@@ -120,16 +128,38 @@ class ShardReader:
             raise ValueError(f"{path} is not a token-id shard")
         footer = json.loads(self.file.read_at(length, size - 16 - length))
         self.dtype, self.n_null = np.dtype(f"<u{footer['id_bytes']}"), footer["n_null"]
-        at, arrays = footer["n_tokens"] * self.dtype.itemsize, {}
+        at, self.places = footer["n_tokens"] * self.dtype.itemsize, {}
         for name, kind, n in footer["arrays"]:
-            n_bytes = n * np.dtype(kind).itemsize
-            arrays[name] = np.frombuffer(self.file.read_at(n_bytes, at), kind)
-            at += n_bytes
-        self.keys, self.ends = arrays["keys"], arrays["ends"]
-        self.marks, self.first, self.runs = arrays["marks"], arrays["first"], arrays["runs"]
-        sizes = arrays["level_sizes"]
-        bits = np.unpackbits(arrays["bits"])[:sizes.sum()].astype(bool)
-        self.hash = PerfectHash(np.split(bits, np.cumsum(sizes)[:-1]) if len(sizes) else [])
+            self.places[name] = at, np.dtype(kind), n
+            at += n * np.dtype(kind).itemsize
+        self.level_sizes = self.part("level_sizes", 0, self.places["level_sizes"][2])
+
+    def part(self, name: str, first: int, last: int) -> np.ndarray:
+        """Entries ``first`` up to, not including, ``last`` of an index array, read from the file."""
+        at, kind, n = self.places[name]
+        last = min(last, n)
+        return np.frombuffer(self.file.read_at((last - first) * kind.itemsize, at + first * kind.itemsize), kind)
+
+    def __getattr__(self, name: str) -> np.ndarray:
+        """An index array as a whole, loaded when it is first used."""
+        if name not in self.__dict__.get("places", ()):
+            raise AttributeError(name)
+        self.__dict__[name] = self.part(name, 0, self.places[name][2])
+        return self.__dict__[name]
+
+    @cached_property
+    def hash(self) -> PerfectHash:
+        bits = np.unpackbits(self.bits)[:self.level_sizes.sum()].astype(bool)
+        return PerfectHash(np.split(bits, np.cumsum(self.level_sizes)[:-1]) if len(self.level_sizes) else [])
+
+    def number(self, key: np.ndarray) -> int | None:
+        """The perfect hash of one key, from one block of bits on each level that it passes."""
+        for place, start in zip(places(key, self.level_sizes.tolist()), np.cumsum([0, *self.level_sizes]).tolist()):
+            block, inside = divmod(start + place, BLOCK_BITS)
+            taken = np.unpackbits(self.part("bits", block * BLOCK_BITS // 8, (block + 1) * BLOCK_BITS // 8))
+            if taken[inside]:
+                return int(self.part("ranks", block, block + 1)[0]) + int(taken[:inside].sum())
+        return None
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First document and number of documents of each key (0 if the key is absent)."""
@@ -147,8 +177,16 @@ class ShardReader:
 
     def get(self, key: int) -> list[np.ndarray]:
         """The ids of each document with this key."""
-        first, runs = (int(x[0]) for x in self.find(np.array([key], np.int64)))
-        return [self.ids(i, i + 1) for i in range(first, first + runs)]
+        wanted = np.array([key], np.int64)
+        n = self.number(wanted)
+        if n is None or self.part("marks", n, n + 1)[0] != fingerprints(wanted)[0]:
+            return []
+        first, runs = int(self.part("first", n, n + 1)[0]), int(self.part("runs", n, n + 1)[0])
+        ends = self.part("ends", max(0, first - 1), first + runs).tolist()
+        starts = ends[:-1] if first else [0, *ends[:-1]]
+        width = self.dtype.itemsize
+        return [np.frombuffer(self.file.read_at((b - a) * width, a * width), self.dtype)
+                for a, b in zip(starts, ends[-runs:])]
 
     def documents(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """All documents as (numbers, starts, ids), found by key through the index, in bounded blocks."""
@@ -189,6 +227,12 @@ def read_token_shards(manifest: DataFrame) -> DataFrame:
     return spread.mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long")
 
 
+def document_ids(manifest: DataFrame, key: int) -> list[np.ndarray]:
+    """The ids of each document with ``key``: the manifest names its shards, their indexes its offsets."""
+    found = manifest.where(F.lit(key).between(F.col("first_key"), F.col("last_key"))).orderBy("shard")
+    return [ids for row in found.select("file").collect() for ids in ShardReader(row.file).get(key)]
+
+
 def token_shard_digest(docs: DataFrame, tokenizer: str = "$TOKENIZER_DIR/byte_bpe_50k.json") -> DataFrame:
     """Write ``docs`` as token-id shards in the shared work folder and digest what was written."""
     manifest = write_token_shards(docs, work_folder(docs.sparkSession, "token-shards"), tokenizer)

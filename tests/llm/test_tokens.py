@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from airshed.llm import pieces
 from airshed.llm.perfect_hash import PerfectHash, build
 from airshed.llm.token_counts import count_tokens
-from airshed.llm.token_shards import ShardReader, read_token_shards, write_token_shards
+from airshed.llm.token_shards import ShardReader, document_ids, read_token_shards, write_token_shards
 from made_rows import TOKENIZER, make_docs
 
 ODD = ["", None, "\n", " ", "  a  b ", "a\n\nb c", "it's don't 's", "x<|endoftext|> y", "a \n b", "é\xa0 b",
@@ -72,3 +72,22 @@ def test_shards_round_trip(spark, library, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert read_token_shards(write_token_shards(make_docs(spark, []), str(tmp_path), TOKENIZER)).collect() == []
+
+
+def test_one_key_takes_few_reads(spark, library, tmp_path):
+    rows = [(i * 3, f"text number {i} of many") for i in range(5000)] + [(9, "again")]
+    manifest = write_token_shards(make_docs(spark, rows), str(tmp_path), TOKENIZER)
+    for key in (0, 9, 7500, 14997):
+        want = sorted(expected(library, t) + [0] for k, t in rows if k == key)
+        assert sorted(x.tolist() for x in document_ids(manifest, key)) == want
+    assert document_ids(manifest, 10) == document_ids(manifest, -1) == document_ids(manifest, 10**9) == []
+    reader, read = ShardReader(manifest.orderBy("shard").first().file), []
+
+    class Counted:
+        def read_at(self, size, at):
+            read.append(size)
+            return opened.read_at(size, at)
+    opened, reader.file = reader.file, Counted()
+    for key in range(0, 3000, 3):
+        assert reader.get(key)
+    assert sum(read) < 1000 * 400
