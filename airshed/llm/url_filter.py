@@ -6,6 +6,9 @@ and path, fitted on a small table of labelled URLs.
 
 from __future__ import annotations
 
+import random
+from string import ascii_lowercase
+
 from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
@@ -17,18 +20,25 @@ from airshed.sources.tables import read_table
 # Rule (host and path beginning) and verdict.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
-# Words that hosts of unwanted sites are built from, and words of ordinary ones.
-# All URLs of the training table are made up from them.
-UNWANTED = ("casino", "casino-win", "free-bets", "betting", "poker", "slots", "jackpot", "lottery", "adult", "adult-x",
-            "xxx", "porn", "sex-cams", "escort", "nude", "spam", "spam-farm", "link-farm", "cheap-pills", "viagra",
-            "pharma-deals", "payday-loans", "fast-cash", "replica-watches", "warez", "torrent-crack", "keygen",
-            "free-gift", "win-prize", "seo-boost", "ads-server", "click-track")
-ORDINARY = ("news", "daily", "library", "museum", "weather", "recipes", "garden", "science", "history", "travel",
-            "kitchen", "school", "university", "research", "theatre", "music", "football", "health", "law", "market",
-            "thether", "anderon", "inering", "thanor", "ereathe", "ontion", "stathe", "hereand", "lingen", "tionale",
-            "thst", "ntnl", "htmth", "brnst", "thrnt", "sthnd", "ststh", "nthst")
-PLACES = ("www.{}.example.org/en/{}", "{}.example.com/fr/{}.html", "blog.{}.example.org/de/{}/", "m.{}.example.com/en/{}",
-          "{}.example.net/es/{}")
+# Words of unwanted sites and pages, and of ordinary ones.  The training table is made up from them and
+# from invented names, which stand for the many hosts that say nothing.
+UNWANTED = """casino poker slots roulette jackpot lottery betting free-bets sportsbet bet365 bookmaker gambling
+porn porno xxx sex sexy adult nude naked escort camgirls livecams hentai milf onlyfans hookup erotic fetish
+viagra cialis cheap-pills pharma-deals steroids weight-loss-pills payday-loans fast-cash quick-loan get-rich
+replica-watches fake-designer warez torrent piratebay crack keygen serial-keys cracked-apk spam link-farm
+seo-boost buy-followers free-gift win-prize free-iphone claim-reward ads-server click-track popunder""".split()
+ORDINARY = """news daily times post herald journal weekly press radio television weather climate library archive museum
+gallery theatre music film books poetry history science physics chemistry biology medicine hospital health pharmacy
+school college university academy research institute students teachers learning course recipes kitchen cooking garden
+travel hotel railway airport city village council government parliament court law police bank insurance market shop
+store fashion furniture cars bicycle football tennis olympics running chess games puzzle software github code developer
+cloud data security network hardware adobe design photo camera video maps wiki encyclopedia dictionary language forum
+blog support help docs download account about contact events jobs careers family children pets nature forest ocean
+energy solar engineering architecture construction farming charity church community""".split()
+ENDINGS = ("com", "org", "net", "io", "co.uk", "de", "fr", "es", "info", "edu", "gov", "example.com", "example.org",
+           "example.net")
+HOSTS = ("{}.{}", "www.{}.{}", "blog.{}.{}", "m.{}.{}", "{}.example.{}", "the{}.{}", "my{}.{}", "{}online.{}", "{}hub.{}")
+PATHS = ("", "/", "/en/{n}", "/{w}", "/{w}/{n}.html", "/{n}/{w}-{v}", "/articles/{v}/{w}/", "/index.php", "/de/{n}/")
 
 
 def host_of(url: Column) -> Column:
@@ -56,21 +66,39 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return fits if fits is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The training table: ``host``, ``path`` and ``label`` (1: unwanted).
+def invented_name(rng: random.Random) -> str:
+    """A name without meaning: syllables, or any letters."""
+    if rng.random() < 0.3:
+        return "".join(rng.choices(ascii_lowercase, k=rng.randint(2, 10)))
+    begins, middles, ends = "b c ch d f g h k l m n p r s sh st t th tr v w".split(), "aeiou", ["", "", *"lnrstd", "nd", "th"]
+    return "".join(rng.choice(begins) + rng.choice([rng.choice(middles), "", *middles]) + rng.choice(ends)
+                   for _ in range(rng.randint(1, 4)))
+
 
-    Each word stands in hosts with a plain path, and in paths on ordinary hosts,
-    which say nothing of the label there.
+def labelled_urls(spark: SparkSession, forms: int = 12) -> DataFrame:
+    """The training table: ``host``, ``path`` and ``label`` (1: unwanted), the same rows on every run.
+
+    Unwanted words stand in hosts, alone or beside other words, and in paths
+    on ordinary hosts.
     """
-    rows = []
-    for label, words in ((1, UNWANTED), (0, ORDINARY)):
-        for k, word in enumerate(words):
-            for n, place in enumerate(PLACES, 3):
-                host = ORDINARY[(k + 7 * n) % len(ORDINARY)]
-                rows += [(*place.format(*names).partition("/"), label) for names in (
-                    (word, 17 * n % 997), (host, word), (host, f"{word}/{17 * n % 997}"))]
-    return spark.createDataFrame([(host, slash + path, float(label)) for host, slash, path, label in rows],
-                                 "host string, path string, label double")
+    rng, rows = random.Random(7), []
+
+    def ordinary() -> str:
+        return rng.choice([rng.choice(ORDINARY), invented_name(rng)])
+
+    def host(word: str) -> str:
+        word = rng.choice([word, word, word + ordinary(), f"{ordinary()}-{word}", f"{word}-{ordinary()}"])
+        return rng.choice(HOSTS).format(word, rng.choice(ENDINGS))
+
+    def path(word: str, forms=PATHS) -> str:
+        return rng.choice(forms).format(w=word, v=ordinary(), n=rng.randrange(1000))
+
+    for word in UNWANTED:
+        rows += [(host(word), path(rng.choice([word, ordinary()])), 1.0) for _ in range(forms)]
+        rows += [(host(ordinary()), path(word, [p for p in PATHS if "{w}" in p]), 1.0) for _ in range(forms // 2)]
+    for word in [*ORDINARY, *(invented_name(rng) for _ in range(3 * len(ORDINARY)))]:
+        rows += [(host(word), path(ordinary()), 0.0) for _ in range(forms // 3)]
+    return spark.createDataFrame(rows, "host string, path string, label double").coalesce(1)
 
 
 def fit_url_classifier(labelled: DataFrame, buckets: int = 1 << 14) -> PipelineModel:

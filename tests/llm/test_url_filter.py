@@ -36,3 +36,23 @@ def test_paths_decide_on_the_same_host(spark):
     pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
     got = {r.page_id: r.verdict for r in filter_urls(pages, fit_url_classifier(labelled_urls(spark))).collect()}
     assert [(u, got[i]) for i, (u, _) in enumerate(urls)] == urls
+
+
+ORDINARY = """github.com adobe.com wikipedia.org stackoverflow.com nytimes.com bbc.co.uk lemonde.fr spiegel.de elpais.com
+python.org apache.org mozilla.org debian.org nature.com arxiv.org harvard.edu ox.ac.uk nasa.gov who.int europa.eu
+amazon.com ikea.com booking.com lufthansa.com sncf-connect.com deutschebahn.com imdb.com spotify.com goodreads.com
+allrecipes.com marmiton.org chefkoch.de weather.com meteofrance.com yr.no openstreetmap.org linkedin.com reddit.com
+medium.com wordpress.org dropbox.com paypal.com ing.com hsbc.co.uk lego.com nintendo.com decathlon.fr zalando.de
+essex.ac.uk sussex.gov.uk""".split()
+UNWANTED = """www.thepiratebay.org onlyfans.com pornhub.com xvideos-sex.net royalcasino777.com bestpokerroom.net
+bet365.com megaslots.io viagra-online.biz cheappills24.com cracked-keygen.net paydayloansnow.com replica-watches-shop.cn
+hotsexcams.tv freeporntube.me winjackpot.info adultdating-xxx.com""".split()
+
+
+def test_hosts_of_other_forms(spark):
+    urls = [(f"https://{h}/", 0) for h in ORDINARY] + [(f"http://{h}/index.html?x=1", 1) for h in UNWANTED]
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
+    judged = filter_urls(pages, fit_url_classifier(labelled_urls(spark)), rules=()).collect()
+    blocked = {r.url for r in judged if r.verdict == "block"}
+    assert len([u for u, bad in urls if not bad and u in blocked]) <= 2, blocked
+    assert len([u for u, bad in urls if bad and u not in blocked]) <= 2, blocked
