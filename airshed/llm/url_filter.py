@@ -75,7 +75,7 @@ def invented_name(rng: random.Random) -> str:
                    for _ in range(rng.randint(1, 4)))
 
 
-def labelled_urls(spark: SparkSession, forms: int = 12) -> DataFrame:
+def labelled_urls(spark: SparkSession, forms: int = 24) -> DataFrame:
     """The training table: ``host``, ``path`` and ``label`` (1: unwanted), the same rows on every run.
 
     Unwanted words stand in hosts, alone or beside other words, and in paths
@@ -96,8 +96,8 @@ def labelled_urls(spark: SparkSession, forms: int = 12) -> DataFrame:
     for word in UNWANTED:
         rows += [(host(word), path(rng.choice([word, ordinary()])), 1.0) for _ in range(forms)]
         rows += [(host(ordinary()), path(word, [p for p in PATHS if "{w}" in p]), 1.0) for _ in range(forms // 2)]
-    for word in [*ORDINARY, *(invented_name(rng) for _ in range(3 * len(ORDINARY)))]:
-        rows += [(host(word), path(ordinary()), 0.0) for _ in range(forms // 3)]
+    for word in [*ORDINARY, *(invented_name(rng) for _ in range(8 * len(ORDINARY)))]:
+        rows += [(host(word), path(ordinary()), 0.0) for _ in range(forms // 6)]
     return spark.createDataFrame(rows, "host string, path string, label double").coalesce(1)
 
 
