@@ -23,7 +23,7 @@ RUNS = tuple(space + cut for space in " " + OTHER_SPACE for cut in " \n")
 SAFE_CUT = re.compile(rf"(?<=[^ {OTHER_SPACE}])(?=[ {OTHER_SPACE}])")
 # The usual piece: a word, with a line break or nothing before and marks behind.
 PLAIN_WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:#*$%&]*)")
-CACHED_PIECES = 600_000  # about 120 MB in a Python worker
+CACHED_PIECES = 450_000  # twice as many are held, about 180 MB in a Python worker
 LONG_PIECE = 64  # longer pieces hardly repeat and are not kept
 LONG_TEXT = 1 << 20
 
@@ -38,16 +38,20 @@ def byte_alphabet() -> dict[int, int]:
 
 
 class PieceCache(dict):
-    """Ids of pieces by text; a missing piece is encoded, and kept if it is short."""
+    """Ids of pieces by text; a missing piece is encoded, and kept if it is short.
+
+    When the cache is full, pieces not used since the last time go.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
+        ids = self.older.get(piece) or self.encode(piece)
         if len(piece) <= LONG_PIECE:
             if len(self) >= CACHED_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -84,6 +88,7 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.raw = [i.to_bytes(self.dtype.itemsize, "little") for i in range(size)]
         self.pieces = PieceCache(self.piece)
+        self.marks = PieceCache(self.whole)
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -107,13 +112,13 @@ class PieceEncoder:
         if not plain:
             return self.whole(piece if piece[:1] == "\n" else " " + piece)
         line, word, marks = plain.groups()
+        if marks:  # the word alone is often known
+            return self.pieces[line + word] + self.marks[marks]
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.alphabet)
         tokens = self.bpe.tokenize(word if line else "Ġ" + word)
         if line:
             tokens = self.bpe.tokenize("Ċ") + tokens
-        if marks:
-            tokens += self.bpe.tokenize(marks)
         return b"".join([self.raw[t.id] for t in tokens])
 
 
