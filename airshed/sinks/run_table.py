@@ -43,8 +43,8 @@ class RunTable:
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
-    def records(self) -> dict[str, dict]:
-        """The runs that count now, by name.
+    def runs(self) -> dict[str, dict | None]:
+        """All runs by name, with the record of those that count now; None: a compaction stands for the run.
 
         There is one record a run, so the driver holds fewer of them than it
         holds file names whenever Spark reads the table.
@@ -60,11 +60,15 @@ class RunTable:
             if record["run"] not in live and all(live.get(run) for run in record["stands_for"]):
                 live.update(dict.fromkeys(record["stands_for"]))  # their names stay taken
                 live[record["run"]] = record
-        return {run: record for run, record in live.items() if record}
+        return live
+
+    def records(self) -> dict[str, dict]:
+        """The runs that count now, by name."""
+        return {run: record for run, record in self.runs().items() if record}
 
     def append(self, rows: DataFrame, run: str) -> None:
         """Add the rows of one run; a run that is there already adds nothing."""
-        if run not in self.records():
+        if run not in self.runs():
             self._write(rows, run, uuid.uuid4().hex)
 
     def _write(self, rows: DataFrame, run: str, folder: str, level: int = 0, stands_for: Iterable[str] = ()) -> None:

@@ -63,7 +63,9 @@ def test_compaction_keeps_rows(spark, tmp_path):
     assert {r.country: r.files for r in table.files().collect()} == {"GB": 1, "FR": 1, None: 1}
     assert len(table.unread_folders()) == 5
     table.compact()
-    table.append(rows(spark, 1), "run 1")  # an old run tried again
+    folders = len(os.listdir(tmp_path / "t" / "rows"))
+    table.append(rows(spark, 1), "run 1")  # an old run tried again writes nothing
+    assert len(os.listdir(tmp_path / "t" / "rows")) == folders
     table.append(rows(spark, 50), "later")
     assert ids(table) == [*want, 50]
     table.compact(file_bytes=100)
