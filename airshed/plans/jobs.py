@@ -23,7 +23,7 @@ from airshed.sources.countries import clean_country_codes
 from airshed.operators.uploads import current_uploads
 from airshed.sources.inferred import field_report, infer_table
 from airshed.sources.ndjson import MEASUREMENT_FIELDS, SHARED_FIELDS, parse_lines, read_ndjson_lines
-from airshed.streaming.ingest import process_files
+from airshed.streaming.ingest import process_files, transformed_files
 from airshed.plans.sqlparse import PARSED_LINES_SQL
 from airshed.plans.sqltext import AQI_SQL, EPOCH_SQL, KEPT_POLLUTANTS_SQL, pm10_sql, pm25_sql
 
@@ -124,24 +124,27 @@ def upsert_combined_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_in_order(spark, table, FILE_OUTPUT_COLUMNS)
 
 
-def append_upload(table: RunTable, lines: DataFrame, file_name: str) -> None:
-    """One upload's run: transform its ``lines`` alone and append them to a table that others fill too."""
-    rows = parse_lines(lines.where(F.col("file_name") == file_name)).select(*PARSED_COLUMNS)
-    table.append(tf.aqi_transform(rows, keys=("file_name", "city", "parameter")), run=f"upload {file_name}")
+def append_upload_runs(table: RunTable, lines: DataFrame, names: list[str]) -> None:
+    """One run for each uploaded file of ``lines``: its rows, transformed alone, in a table that others fill too."""
+    with transformed_files(lines) as rows:
+        table.append_each(rows, F.concat(F.lit("upload "), "file_name"), [f"upload {name}" for name in names])
 
 
 def fill_table(table: RunTable, lines: DataFrame, landed: DataFrame | None = None, writers: int = 4) -> None:
-    """Run the backfill of ``landed`` readings, if any, and one run for each upload, several at once."""
-    names = [r.file_name for r in lines.select("file_name").distinct().collect()]  # one trigger each
+    """Run the backfill of ``landed`` readings, if any, and one run for each upload, in several jobs at once."""
+    writer = F.pmod(F.xxhash64("file_name"), F.lit(writers))
+    names: dict[int, list[str]] = {}
+    for r in lines.select("file_name", writer.alias("writer")).distinct().collect():
+        names.setdefault(r.writer, []).append(r.file_name)
     with ThreadPoolExecutor(writers) as pool:
         runs = [] if landed is None else [pool.submit(table.append, tf.aqi_transform(landed), "backfill")]
-        runs += [pool.submit(append_upload, table, lines, name) for name in names]
+        runs += [pool.submit(append_upload_runs, table, lines.where(writer == w), own) for w, own in names.items()]
         for run in runs:
             run.result()
 
 
 def compact_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every upload by a run of its own, compact the table, and count its files before and after."""
+    """Append every upload as a run of its own, compact the table, and count its files before and after."""
     table = RunTable(spark, f"{work_folder(spark, 'compacted')}/aqi_combined")
     fill_table(table, tables.upload_lines(spark, data_dir))
     before = table.files().select("country", "rows", F.col("files").alias("files_before"))

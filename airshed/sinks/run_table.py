@@ -1,8 +1,9 @@
 """One table that backfills and many upload runs fill at the same time.
 
-Each run writes its files into a folder of its own, partitioned by country,
-and then one small record that names the folder.  A reader follows the
-records, so it sees a run whole or not at all:
+A job writes the files of its run, or of many runs, into a folder of its own,
+partitioned by run and country, and then one small record that names the
+folder and the runs.  A reader follows the records, so it sees a run whole or
+not at all:
 
 * a run that fails leaves no record, hence no rows;
 * a run that is tried again under its name adds its rows once;
@@ -23,14 +24,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airshed.sinks.schema_merge import merged_type
 
-RECORD = "run string, folder string, columns string, level int, stands_for array<string>"
-FOLDER = "_run_folder"
+RECORD = "runs array<string>, folder string, columns string, level int, stands_for array<string>"
+FOLDER, RUN = "_run_folder", "_run"
 FILE_BYTES = 256 << 20
 
 
@@ -46,7 +47,7 @@ class RunTable:
     def runs(self) -> dict[str, dict | None]:
         """All runs by name, with the record of those that count now; None: a compaction stands for the run.
 
-        There is one record a run, so the driver holds fewer of them than it
+        There is one name a run, so the driver holds fewer of them than it
         holds file names whenever Spark reads the table.
         """
         try:
@@ -57,9 +58,11 @@ class RunTable:
             return {}
         live: dict[str, dict | None] = {}
         for record in sorted((r.asDict() for r in found), key=lambda r: (r["level"], r["folder"])):
-            if record["run"] not in live and all(live.get(run) for run in record["stands_for"]):
+            if all(live.get(run) for run in record["stands_for"]):
+                # Another job may have added some of its runs at the same time.
+                record["doubled"] = [run for run in record["runs"] if run in live]
                 live.update(dict.fromkeys(record["stands_for"]))  # their names stay taken
-                live[record["run"]] = record
+                live.update({run: record for run in record["runs"] if run not in live})
         return live
 
     def records(self) -> dict[str, dict]:
@@ -69,24 +72,43 @@ class RunTable:
     def append(self, rows: DataFrame, run: str) -> None:
         """Add the rows of one run; a run that is there already adds nothing."""
         if run not in self.runs():
-            self._write(rows, run, uuid.uuid4().hex)
+            self._write(rows.withColumn(RUN, F.lit(run)), [run], uuid.uuid4().hex)
 
-    def _write(self, rows: DataFrame, run: str, folder: str, level: int = 0, stands_for: Iterable[str] = ()) -> None:
-        (rows.write.format(self.fmt).options(**self.options).partitionBy("country")
+    def append_each(self, rows: DataFrame, run: Column, runs: Iterable[str]) -> None:
+        """Add many ``runs`` in one job; ``run`` names the run of a row.
+
+        Each is a run as if it were appended alone, with data files of its
+        own; those that are there already add nothing.  The time follows the
+        rows, not the number of runs.
+        """
+        runs, known = set(runs), self.runs().keys()
+        if runs <= known:
+            return
+        named = rows.withColumn(RUN, run)
+        if runs & known:
+            named = named.where(~F.col(RUN).isin(sorted(runs & known)))
+        self._write(named.hint("rebalance", RUN), sorted(runs - known), uuid.uuid4().hex)
+
+    def _write(self, rows: DataFrame, runs: list[str], folder: str, level: int = 0, stands_for: Iterable[str] = ()) -> None:
+        (rows.write.format(self.fmt).options(**self.options).partitionBy(RUN, "country")
          .save(f"{self.path}/rows/{FOLDER}={folder}"))
-        record = [(run, folder, rows.schema.json(), level, list(stands_for))]
+        record = [(runs, folder, rows.drop(RUN).schema.json(), level, list(stands_for))]
         # One file in a folder of its own appears by a single rename.
         self.spark.createDataFrame(record, RECORD).coalesce(1).write.json(f"{self.path}/runs/{folder}")
 
     def _load(self, records: Iterable[dict]) -> DataFrame:
-        schema = StructType()
+        schema, records = StructType(), {r["folder"]: r for r in records}.values()
         for columns in sorted({r["columns"] for r in records}):
             schema = merged_type(schema, StructType.fromJson(json.loads(columns)))
         folders = [f"{self.path}/rows/{FOLDER}={r['folder']}" for r in records]
         if not folders:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.format(self.fmt).options(**self.options).option("basePath", f"{self.path}/rows")
-        return reader.schema(schema).load(folders).drop(FOLDER)
+        rows = reader.schema(StructType([*schema, *(StructField(n, StringType()) for n in (FOLDER, RUN))])).load(folders)
+        for r in records:
+            if r["doubled"]:
+                rows = rows.where((F.col(FOLDER) != r["folder"]) | ~F.col(RUN).isin(r["doubled"]))
+        return rows.drop(FOLDER, RUN)
 
     def read(self) -> DataFrame:
         """The rows of all runs; a column that a run lacks is NULL."""
@@ -120,7 +142,7 @@ class RunTable:
                 parts = F.when(F.col("country").eqNullSafe(country), n).otherwise(parts)
         dealt = rows.repartition(max(1, sum(wanted.values())), "country", F.pmod(F.xxhash64(*rows.columns), parts))
         folder = uuid.uuid4().hex
-        self._write(dealt, folder, folder, 1 + max(r["level"] for r in records.values()), records)
+        self._write(dealt.withColumn(RUN, F.lit(folder)), [folder], folder, 1 + max(r["level"] for r in records.values()), records)
 
     def unread_folders(self) -> list[str]:
         """Folders of runs that compactions stand for: no new reader opens them."""

@@ -11,6 +11,9 @@ the checkpoint makes a restart resume where the last run stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +35,9 @@ def arriving_lines(spark: SparkSession, source: str,
                     F.col("_metadata.file_block_start").alias("_block")))
 
 
-def process_files(lines: DataFrame, table: str, table_path: str) -> None:
-    """Transform each file of ``(file_name, line_no, line)`` alone; replace its rows.
+@contextmanager
+def transformed_files(lines: DataFrame) -> Iterator[DataFrame]:
+    """The transform's rows of each file of ``(file_name, line_no, line)`` alone.
 
     The parsed lines feed both sides of the rolling mean (the per-second
     aggregate and the rows it is joined back to), so they are persisted
@@ -43,12 +47,17 @@ def process_files(lines: DataFrame, table: str, table_path: str) -> None:
     parsed = (parse_lines(lines).select("file_name", "line_no", *MEASUREMENT_FIELDS)
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        result = aqi_transform(parsed, keys=("file_name", "city", "parameter"))
-        write_by_file(result, table, table_path, files=lines)
+        yield aqi_transform(parsed, keys=("file_name", "city", "parameter"))
     finally:
         parsed.unpersist()
 
 
+def process_files(lines: DataFrame, table: str, table_path: str) -> None:
+    """Transform each file of ``(file_name, line_no, line)`` alone; replace its rows."""
+    with transformed_files(lines) as result:
+        write_by_file(result, table, table_path, files=lines)
+
+
 def ingest_on_arrival(spark: SparkSession, source: str, root: str, table: str,
                       table_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,

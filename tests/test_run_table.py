@@ -90,3 +90,28 @@ def test_compaction_that_stops_or_races(spark, tmp_path, monkeypatch):
     assert ids(table) == [0, 1, 2, 9]
     table.compact()
     assert ids(table) == [0, 1, 2, 9]
+
+
+def test_many_runs_in_one_job(spark, tmp_path):
+    table = RunTable(spark, str(tmp_path / "t"))
+    name = F.concat(F.lit("file/"), F.col("id").cast("string"))
+    table.append(rows(spark, 2), "file/2")
+    done = len(os.listdir(tmp_path / "t" / "runs"))
+    table.append_each(rows(spark, 1, 1, 2, 4), name, ["file/1", "file/2", "file/3", "file/4"])  # file 3 has no row
+    assert len(os.listdir(tmp_path / "t" / "runs")) == done + 1
+    assert ids(table) == [1, 1, 2, 4] and set(table.records()) == {f"file/{n}" for n in range(1, 5)}
+    assert {r.country: r.files for r in table.files().collect()} == {"FR": 2, None: 1}
+    table.append(rows(spark, 3), "file/3")  # has been there, without a row
+    table.append_each(rows(spark, 4, 5), name, ["file/4", "file/5"])
+    assert ids(table) == [1, 1, 2, 4, 5]
+
+
+def test_jobs_that_add_the_same_runs_at_once(spark, tmp_path, monkeypatch):
+    table, name = RunTable(spark, str(tmp_path / "t")), F.col("id").cast("string")
+    table.append_each(rows(spark, 1, 2), name, ["1", "2"])
+    with monkeypatch.context() as m:  # the second job looked before the first one ended
+        m.setattr(RunTable, "runs", lambda self: {})
+        table.append_each(rows(spark, 2, 3), name, ["2", "3"])
+    assert ids(table) == [1, 2, 3]
+    table.compact()
+    assert ids(table) == [1, 2, 3]
