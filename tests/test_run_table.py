@@ -115,3 +115,15 @@ def test_jobs_that_add_the_same_runs_at_once(spark, tmp_path, monkeypatch):
     assert ids(table) == [1, 2, 3]
     table.compact()
     assert ids(table) == [1, 2, 3]
+
+
+def test_uploads_fill_a_table_in_a_fixed_number_of_jobs(spark, tmp_path):
+    from airshed.plans.jobs import fill_table
+    line = '{"city":"Alder","country":"GB","parameter":"pm25","value":%d,"date":{"utc":"2021-10-06T00:00:00.000Z"}}'
+    lines = spark.createDataFrame([(f"made/{n}", 1, line % n) for n in range(40)],  # made up for the test
+                                  "file_name string, line_no int, line string")
+    table = RunTable(spark, str(tmp_path / "t"))
+    for _ in range(2):  # tried again, the uploads add nothing
+        fill_table(table, lines, writers=2)
+    assert sorted(r.rolling_avg for r in table.read().collect()) == list(range(40))
+    assert len(table.records()) == 40 and len(os.listdir(tmp_path / "t" / "runs")) == 2
