@@ -58,13 +58,13 @@ def stratified_sample(readings: DataFrame, fraction: float = 0.01, seed: int = 7
     ``fraction``; the hash is deterministic, so a retried task keeps the same
     rows.  The row with the smallest hash of each stratum is kept as well, so
     no stratum is left out; that adds at most one row per stratum.  Those rows
-    are found again by their hash, which spreads the join evenly even when a
-    few strata hold all rows.
+    are found again by their hash.  There is one hash a stratum, so the hashes go
+    to the rows and the rows are never shuffled.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in readings.columns])
     tagged = readings.withColumn("_h", h)
     unit = F.pmod(F.col("_h"), F.lit(1_000_000)) / 1_000_000.0
     firsts = tagged.groupBy(stratum).agg(F.min("_h").alias("_first")).select("_first").distinct()
-    joined = tagged.alias("_r").join(firsts, F.col("_h") == F.col("_first"), "left")
+    joined = tagged.alias("_r").join(F.broadcast(firsts), F.col("_h") == F.col("_first"), "left")
     return (joined.filter((unit < fraction) | (F.col("_h") == F.col("_first")))
             .select(*[F.col(f"_r.{c}") for c in readings.columns]))

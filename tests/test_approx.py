@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from airshed.operators.approx import stratified_sample
 from airshed.plans import approx
 from airshed.sources import tables
 from conftest import sf_dir
@@ -38,3 +39,14 @@ def test_stratified_sample_rates(spark):
     for p, n in sizes.items():
         k = got.get(p, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2, (p, n, k)
+
+
+def test_stratified_sample_shuffles_no_rows(spark):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS parameter").repartition(3)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = stratified_sample(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
