@@ -123,3 +123,15 @@ def test_pollutant_filter_reaches_both_scans(spark):
         plan = query(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         filters = [line for line in plan.splitlines() if "Filter" in line and "parameter" in line]
         assert len(filters) == 2 and all("pm25" in line and "o3" not in line for line in filters), plan
+
+
+def test_rolling_mean_sorts_no_rows_for_its_join(spark):
+    from airshed.operators.transform import rolling_mean
+    rows = spark.range(10).selectExpr("'Alder' AS city", "'pm25' AS parameter", "id AS date_unix", "1.0D AS value")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = rolling_mean(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
