@@ -142,3 +142,19 @@ def test_refresh_touches_only_what_a_file_affects(spark, tmp_path):
         assert (ids("GB"), ids("NL"), ids("FR")) == ([4, 5, 5], [6], [])
     assert arrive("a/it's 1%.json", (2, "FR")) == ["GB", "NL", "FR"] and ids("FR") == [2]
     assert {r.file_name for r in spark.table(f"{db}.GB_rolling_avg").collect()} == {"12"}
+
+
+def test_refresh_handles_many_files_at_once(spark, tmp_path):
+    db, root = _db(spark, tmp_path), str(tmp_path / "r")
+
+    def arrive(files, *rows):
+        df = spark.createDataFrame(rows, "id int, country string, file_name string")
+        return [t.split(".")[1][:2] for t in sinks.refresh_country_tables(df, files, root, database=db)]
+
+    def ids(country):
+        return sorted(r.id for r in spark.table(f"{db}.{country}_rolling_avg").collect())
+    a, b = "a/it's 1%.json", "é b"
+    assert arrive([a, b, "c"], (1, "GB", a), (2, "GB", b), (3, "FR", b), (4, "NL", "c")) == ["GB", "NL", "FR"]
+    for _ in range(2):  # a and b come again, b without a row
+        assert arrive([a, b], (5, "GB", a), (5, "GB", a))[0] == "GB"
+        assert (ids("GB"), ids("NL"), ids("FR")) == ([5, 5], [4], [])
