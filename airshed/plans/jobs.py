@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import transform as tf
-from airshed.session import work_folder
+from airshed.session import stored, work_folder
 from airshed.sinks import tables as sinks
 from airshed.sinks.run_table import RunTable
 from airshed.sources import tables
@@ -238,7 +238,7 @@ def write_country_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the GB, NL and FR tables twice and read all three back, tagged by table."""
     folder = work_folder(spark, "country-tables")
     db = new_database(spark, folder)
-    result = tf.aqi_transform(tables.readings(spark, data_dir))
+    result = stored(tf.aqi_transform(tables.readings(spark, data_dir)), "country-rows")
     staging = f"{folder}/staging"
     for _ in range(2):
         names = sinks.write_country_tables(result, folder, database=db, staging=staging)
