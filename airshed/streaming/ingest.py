@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators.transform import aqi_transform
 from airshed.sinks.tables import write_by_file
-from airshed.sources.ndjson import MEASUREMENT_FIELDS, number_lines, parse_lines
+from airshed.sources.ndjson import MEASUREMENT_FIELDS, file_name, number_lines, parse_lines
 
 
 def arriving_lines(spark: SparkSession, source: str,
@@ -52,10 +52,13 @@ def transformed_files(lines: DataFrame) -> Iterator[DataFrame]:
         parsed.unpersist()
 
 
-def process_files(lines: DataFrame, table: str, table_path: str) -> None:
-    """Transform each file of ``(file_name, line_no, line)`` alone; replace its rows."""
+def process_files(lines: DataFrame, table: str, table_path: str, files: DataFrame | None = None) -> None:
+    """Transform each file of ``(file_name, line_no, line)`` alone; replace its rows.
+
+    ``files`` has the ``file_name`` of every file, where that is cheaper to get than from ``lines``.
+    """
     with transformed_files(lines) as result:
-        write_by_file(result, table, table_path, files=lines)
+        write_by_file(result, table, table_path, files=lines if files is None else files)
 
 
 def ingest_on_arrival(spark: SparkSession, source: str, root: str, table: str,
@@ -72,7 +75,8 @@ def ingest_on_arrival(spark: SparkSession, source: str, root: str, table: str,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         raw = df.withColumn("_pos", F.monotonically_increasing_id())
-        process_files(number_lines(raw, root), table, table_path)
+        files = df.select(file_name(F.col("_path"), root).alias("file_name"))
+        process_files(number_lines(raw, root), table, table_path, files)
 
     writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     if available_now:
