@@ -276,12 +276,10 @@ def append_combined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "combined")
     db = new_database(spark, folder)
     table, path = f"{db}.aqi_combined", f"{folder}/aqi_combined"
-    result = tf.aqi_transform(tables.readings(spark, data_dir))
-    staged = f"{folder}/staging"
-    result.write.parquet(staged)
-    rows = spark.read.parquet(staged)
-    sinks.append_combined_table(rows, table, path)
-    sinks.append_combined_table(rows, table, path)
+    options = {"compression": "zstd"}
+    sinks.append_combined_table(tf.aqi_transform(tables.readings(spark, data_dir)), table, path, options=options)
+    # The rows are in the table now, so the second append neither computes them again nor needs a copy of its own.
+    sinks.append_combined_table(sinks.read_in_order(spark, table, OUTPUT_COLUMNS), table, path, options=options)
     return sinks.read_in_order(spark, table, OUTPUT_COLUMNS)
 
 

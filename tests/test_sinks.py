@@ -1,11 +1,15 @@
 """Table and file sinks: country tables, schema merge, per-file replacement, CSV."""
 
 import uuid
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.plans import jobs
 from airshed.sinks import tables as sinks
+from airshed.sources.tables import READINGS_SCHEMA
 
 
 def _db(spark, tmp_path):
@@ -158,3 +162,13 @@ def test_refresh_handles_many_files_at_once(spark, tmp_path):
     for _ in range(2):  # a and b come again, b without a row
         assert arrive([a, b], (5, "GB", a), (5, "GB", a))[0] == "GB"
         assert (ids("GB"), ids("NL"), ids("FR")) == ([5, 5], [4], [])
+
+
+def test_two_appends_write_each_row_twice_and_no_other_copy(spark, tmp_path):
+    # One reading made up for the test.
+    row = (1, "f", None, "L", "Alder", "GB", "pm25", 10.0, "µg/m³", ("2021-10-06T00:00:00.000Z", None), None, None, None, None, None, None)
+    spark.createDataFrame([row], READINGS_SCHEMA).write.parquet(str(tmp_path / "readings.parquet"))
+    out = jobs.append_combined_table(spark, str(tmp_path))
+    assert [(r.reading_id, r.country, r.rolling_avg) for r in out.collect()] == [(1, "GB", 10.0)] * 2
+    table = next(p for p in Path(urlparse(out.inputFiles()[0]).path).parents if p.name == "aqi_combined")
+    assert {p for p in table.parent.rglob("*.parquet") if p.is_file()} == {p for p in table.rglob("*.parquet")}
