@@ -23,7 +23,7 @@ from airshed.sources.countries import clean_country_codes
 from airshed.operators.uploads import current_uploads
 from airshed.sources.inferred import field_report, infer_table
 from airshed.sources.ndjson import MEASUREMENT_FIELDS, SHARED_FIELDS, parse_lines, read_ndjson_lines
-from airshed.streaming.ingest import process_files, transformed_files
+from airshed.streaming.ingest import process_files
 from airshed.plans.sqlparse import PARSED_LINES_SQL
 from airshed.plans.sqltext import AQI_SQL, EPOCH_SQL, KEPT_POLLUTANTS_SQL, pm10_sql, pm25_sql
 
@@ -125,9 +125,14 @@ def upsert_combined_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_upload_runs(table: RunTable, lines: DataFrame, names: list[str]) -> None:
-    """One run for each uploaded file of ``lines``: its rows, transformed alone, in a table that others fill too."""
-    with transformed_files(lines) as rows:
-        table.append_each(rows, F.concat(F.lit("upload "), "file_name"), [f"upload {name}" for name in names])
+    """One run for each uploaded file of ``lines``: its rows, transformed alone, in a table that others fill too.
+
+    The parsed lines are stored, since Spark doesn't find persisted rows again
+    when several jobs persist theirs at the same time: each then parsed its lines twice.
+    """
+    parsed = stored(parse_lines(lines).select(*PARSED_COLUMNS), "parsed-lines")
+    rows = tf.aqi_transform(parsed, keys=("file_name", "city", "parameter"))
+    table.append_each(rows, F.concat(F.lit("upload "), "file_name"), [f"upload {name}" for name in names])
 
 
 def fill_table(table: RunTable, lines: DataFrame, landed: DataFrame | None = None, writers: int = 4) -> None:
@@ -136,7 +141,7 @@ def fill_table(table: RunTable, lines: DataFrame, landed: DataFrame | None = Non
     names: dict[int, list[str]] = {}
     for r in lines.select("file_name", writer.alias("writer")).distinct().collect():
         names.setdefault(r.writer, []).append(r.file_name)
-    with ThreadPoolExecutor(writers) as pool:
+    with ThreadPoolExecutor(writers + 1) as pool:  # the backfill holds up no upload
         runs = [] if landed is None else [pool.submit(table.append, tf.aqi_transform(landed), "backfill")]
         runs += [pool.submit(append_upload_runs, table, lines.where(writer == w), own) for w, own in names.items()]
         for run in runs:

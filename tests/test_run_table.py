@@ -2,11 +2,13 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from airshed.sinks.run_table import RunTable
+from airshed.sources.tables import READINGS_SCHEMA
 
 SCHEMA = "id int, country string, tags array<string>"
 
@@ -127,3 +129,14 @@ def test_uploads_fill_a_table_in_a_fixed_number_of_jobs(spark, tmp_path):
         fill_table(table, lines, writers=2)
     assert sorted(r.rolling_avg for r in table.read().collect()) == list(range(40))
     assert len(table.records()) == 40 and len(os.listdir(tmp_path / "t" / "runs")) == 2
+
+
+def test_backfill_and_all_upload_jobs_run_at_once(spark, tmp_path, monkeypatch):
+    from airshed.plans import jobs
+    lines = spark.createDataFrame([(f"made/{n}", 1, "{}") for n in range(40)],  # made up for the test
+                                  "file_name string, line_no int, line string")
+    together = Barrier(3, timeout=20)  # breaks if a job waits for another one's end
+    monkeypatch.setattr(RunTable, "append", lambda *a: together.wait())
+    monkeypatch.setattr(jobs, "append_upload_runs", lambda *a: together.wait())
+    landed = spark.createDataFrame([], READINGS_SCHEMA)
+    jobs.fill_table(RunTable(spark, str(tmp_path / "t")), lines, landed, writers=2)
