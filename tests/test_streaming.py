@@ -120,6 +120,15 @@ def test_dedupe_stream_keeps_unseen_readings_that_land_days_late(spark, tmp_path
     assert sorted(r.reading_id for r in spark.read.parquet(w + "/out").collect()) == [0, 1, 2, 3, 4, 5]
 
 
+def test_dedupe_tasks_stay_small_in_a_large_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rs, "TASK_ROWS", 50)
+    src, w = str(tmp_path / "in"), str(tmp_path)
+    _readings(spark, ROWS[:1] * 1000).coalesce(1).write.parquet(src)
+    _run(lambda: rs.dedupe_readings_stream(rs.landed_readings_stream(spark, src), w + "/out", w + "/cp"))
+    a_task = spark.read.parquet(w + "/out").groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in a_task) == 1000 and max(r["count"] for r in a_task) < 150
+
+
 def test_upload_rate_counts_redelivered_events_once(spark, tmp_path):
     from datetime import datetime, timezone
     schema = "event_id long, name string, size_bytes long, time_created timestamp"
