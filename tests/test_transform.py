@@ -135,3 +135,11 @@ def test_rolling_mean_sorts_no_rows_for_its_join(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rolling_mean_moves_rows_and_means_once(spark):
+    """Once to sum up each second, once to add up the seconds of a day, and once for the rows that get the means."""
+    from airshed.operators.transform import rolling_mean
+    rows = spark.createDataFrame([("Alder", "pm25", 5, 1.0)], "city string, parameter string, date_unix long, value double")
+    plan = rolling_mean(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3, plan
