load_uploaded_path: parse uploaded lines once

Symptom: loading uploads spent nearly all its CPU time on parsing JSON, and parsed every line twice.
Evidence: two stages read all 67,267 lines, one for the 24-hour means and one for the rows they are joined to; they took 19 of the 23 CPU seconds.
Fix: append_uploads computes the parsed rows once, keeps them on the executors' disks while the transform runs, and releases them after the write.
Effect: at 1 GB of input CPU 2637 -> 1012 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.71 GB, longest task 130 -> 55 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 13757 -> 4005 s, shuffle 3.74 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 4.25 GB, longest task 414 -> 156 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2640 -> 963 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.71 GB, longest task 136 -> 56 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import transform as tf
-from airshed.session import stored, work_folder
+from airshed.session import computed_once, stored, work_folder
 from airshed.sinks import tables as sinks
 from airshed.sinks.run_table import RunTable
 from airshed.sources import tables
@@ -174,10 +174,11 @@ def append_uploads(lines: DataFrame, sink: str | None, fmt: str = "parquet",
     ``sink``.  Fields that nobody listed arrive in ``other_fields``.
     """
     parsed = parse_lines(lines, ("file_path", "line_no"), keep_others=True)
-    rows = tf.aqi_transform(parsed.select("file_path", "line_no", *SHARED_FIELDS, "other_fields"),
-                            keys=("file_path", "city", "parameter"))
-    writer = rows.select("file_path", "line_no", *SHARED_FIELDS, *ADDED_COLUMNS, "other_fields").write
-    writer.format(fmt).options(**(options or {})).mode("append").save(sink)
+    # Parsing costs far more than all the rest, and the means and the rows that they are joined to both need it.
+    with computed_once(parsed.select("file_path", "line_no", *SHARED_FIELDS, "other_fields")) as measurements:
+        rows = tf.aqi_transform(measurements, keys=("file_path", "city", "parameter"))
+        writer = rows.select("file_path", "line_no", *SHARED_FIELDS, *ADDED_COLUMNS, "other_fields").write
+        writer.format(fmt).options(**(options or {})).mode("append").save(sink)
 
 
 def load_path(spark: SparkSession, path: str, sink: str | None, fmt: str = "parquet",

@@ -12,7 +12,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
@@ -71,6 +74,22 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows for a query that uses them in several places; released after it, and recomputed only where lost.
+
+    They are computed before the query begins.  Its parts start together, so
+    on a cluster each of them would else compute the rows for itself.  They
+    wait on the executors' disks and take no memory from the query.
+    """
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows written to and read from the shared work folder, which ends their lineage."""
     path = work_folder(rows.sparkSession, name) + "/rows"
