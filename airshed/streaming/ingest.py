@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators.transform import aqi_transform
+from airshed.session import computed_once
 from airshed.sinks.tables import write_by_file
 from airshed.sources.ndjson import MEASUREMENT_FIELDS, file_name, number_lines, parse_lines
 
@@ -40,16 +40,12 @@ def transformed_files(lines: DataFrame) -> Iterator[DataFrame]:
     """The transform's rows of each file of ``(file_name, line_no, line)`` alone.
 
     The parsed lines feed both sides of the rolling mean (the per-second
-    aggregate and the rows it is joined back to), so they are persisted
-    for the write and released after it; a lost block is recomputed from
+    aggregate and the rows it is joined back to), so they are computed once
+    before the write and released after it; a lost block is recomputed from
     the files.
     """
-    parsed = (parse_lines(lines).select("file_name", "line_no", *MEASUREMENT_FIELDS)
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
+    with computed_once(parse_lines(lines).select("file_name", "line_no", *MEASUREMENT_FIELDS)) as parsed:
         yield aqi_transform(parsed, keys=("file_name", "city", "parameter"))
-    finally:
-        parsed.unpersist()
 
 
 def process_files(lines: DataFrame, table: str, table_path: str, files: DataFrame | None = None) -> None:

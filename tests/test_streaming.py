@@ -40,6 +40,17 @@ def test_ingest_each_file_alone_and_restart_adds_nothing(spark, tmp_path):
     assert rows == [("day/a.ndjson", 1, 10.0), ("day/b.ndjson", 1, 40.0)]
 
 
+def test_lines_are_parsed_before_the_parts_of_a_query_that_share_them(spark):
+    parsed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: (parsed.add(1), x)[1]).asNondeterministic()
+    texts = [_line("Alder", 10, "2021-10-06T00:00:00.000Z"), _line("Alder", 40, "junk"), '{"city":', None]
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(texts)], "file_name string, line_no int, line string")
+    with ingest.transformed_files(lines.withColumn("line", counted("line"))) as rows:
+        assert parsed.value == len(texts)
+        assert sorted((r.line_no, r.rolling_avg) for r in rows.collect()) == [(0, 10.0), (1, 40.0)]
+    assert parsed.value == len(texts)
+
+
 def _readings(spark, rows):
     data = [(i, f, None, "L" + str(i % 2), c, "GB", p, v, "µg/m³", {"utc": u, "local": None},
              None, None, None, None, None, None) for i, (f, c, p, v, u) in enumerate(rows)]
