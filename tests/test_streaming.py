@@ -90,6 +90,22 @@ def test_incremental_aqi_equals_batch_transform(spark, tmp_path):
     assert latest == {("Alder", "pm25"): 23.333333333}
 
 
+def test_incremental_aqi_reads_each_batch_once(spark, tmp_path):
+    src, w, read = tmp_path / "in", str(tmp_path), spark.sparkContext.accumulator(0)
+    rows = [ROWS[:3], ROWS[4:], ROWS[3:4]]  # the second batch has no reading with a time
+    for i, part in enumerate(rows):
+        _readings(spark, part).coalesce(1).write.parquet(str(src / f"b={i}"))
+    for f in src.rglob("*.parquet"):
+        i = int(f.parent.name[2:])
+        os.utime(f, (1_600_000_000 + i, 1_600_000_000 + i))
+    counted = F.udf(lambda x: (read.add(1), x)[1])
+    stream = rs.landed_readings_stream(spark, str(src / "*"), 1).withColumn("location", counted("location"))
+    _run(lambda: rs.aqi_incremental(stream, w + "/raw", w + "/aqi", w + "/latest", w + "/cp"))
+    assert read.value == len(ROWS)
+    got = sorted((r.value, r.rolling_avg) for r in spark.read.parquet(w + "/aqi").collect())
+    assert got == sorted((r.value, r.rolling_avg) for r in aqi_transform(_readings(spark, ROWS)).collect())
+
+
 def test_hourly_stream_counts_each_row_once(spark, tmp_path):
     src = _arrivals(spark, tmp_path)
     w = str(tmp_path)
